@@ -252,7 +252,8 @@ def archive_profile(archive: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("site_name string, site_key string")
+@F.pandas_udf(T.StructType([T.StructField("site_name", T.StringType()),
+                            T.StructField("site_key", T.StringType())]))
 def _clean_site_name(names):
     import unicodedata
 
