@@ -263,14 +263,13 @@ __all__ = [
 def publish_yearly_reports(report: DataFrame, out: str) -> None:
     """Write the temperature and rainfall reports as per-station CSV files.
 
-    The combined report is first stored once as Parquet, which cuts the
-    lineage: both CSV writes read the stored rows instead of recomputing
-    the aggregates, and a lost executor only reruns a cheap scan.
+    The combined report is first materialized by a reliable checkpoint in
+    the cluster's checkpoint folder, which cuts the lineage: both CSV writes
+    read the stored rows instead of recomputing the aggregates, and a lost
+    executor only reruns a cheap scan.
     """
-    spark = report.sparkSession
-    stored = f"{out}/_report"
-    report.write.mode("overwrite").parquet(stored)
-    combined = spark.read.parquet(stored)
+    session.checkpoint_root(report.sparkSession)
+    combined = report.checkpoint(eager=True)
     write_station_csv(combined, f"{out}/temperature_summary", TEMPERATURE_REPORT_COLUMNS)
     write_station_csv(combined, f"{out}/rainfall_summary", RAINFALL_REPORT_COLUMNS)
 
