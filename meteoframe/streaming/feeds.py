@@ -5,7 +5,7 @@ Payload rows (``payload_id``, ``station_id``, ``fetched_at``, ``file_path``,
 handler that
 
 1. flattens the micro-batch's bodies into entries,
-2. merges them into a stored copies table (partitioned by station and day)
+2. merges them into a stored copies table (partitioned by UTC day)
    where, per station and instant, the latest copy wins (ingestion) or the
    first counted copy wins (live summaries),
 3. recomputes its outputs only for the keys the batch touched, from the
@@ -119,7 +119,7 @@ def merge_readings(entries: DataFrame, table: str) -> DataFrame:
     merges can compare copies; :func:`read_readings` shows the public columns.
     """
     return upsert(_copies(entries, METRIC_FIELDS), table, ["station_id", "ts"], _order(),
-                  ["station_id", "day"], keep="latest")
+                  ["day"], keep="latest")
 
 
 def read_readings(spark: SparkSession, table: str) -> DataFrame:
@@ -155,7 +155,7 @@ def start_hourly_summary(stream: DataFrame, out: str, checkpoint: str, grace_hou
         touched_hours = entries.select("station_id", hour_start("ts").alias("hour"),
                                        F.date_format("ts", "yyyy-MM-dd").alias("day")).distinct()
         fresh = _copies(entries, METRIC_FIELDS)
-        upsert(fresh, copies_path, ["station_id", "ts"], _order(), ["station_id", "day"],
+        upsert(fresh, copies_path, ["station_id", "ts"], _order(), ["day"],
                keep="first")
         days = F.broadcast(touched_hours.select("station_id", "day").distinct())
         stored = read_if_exists(batch.sparkSession, copies_path, fresh.schema)
@@ -168,9 +168,9 @@ def start_hourly_summary(stream: DataFrame, out: str, checkpoint: str, grace_hou
             *HOURLY_COLUMNS, F.date_format("hour", "yyyy-MM-dd").alias("day"),
             F.lit(batch_id).cast("bigint").alias("batch"))
         upsert(hours, hourly_path, ["station_id", "timestamp"], F.col("batch"),
-               ["station_id", "day"], keep="latest")
+               ["day"], keep="latest")
         newest = upsert(hours.drop("day"), latest_path, ["station_id"],
-                        F.struct("timestamp", "batch"), ["station_id"], keep="latest")
+                        F.struct("timestamp", "batch"), [], keep="latest")
         if snapshot_json:
             write_station_snapshot(newest, snapshot_json, HOURLY_COLUMNS[1:])
 
@@ -199,7 +199,7 @@ def start_daily_station_stats(stream: DataFrame, out: str, checkpoint: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         entries = counted(payload_entries(batch, READING_VALUE), local_day_deadline(zone, grace_hours))
         fresh = _copies(entries, ("temperature_c", "rainfall_in"))
-        upsert(fresh, copies_path, ["station_id", "ts"], _order(), ["station_id", "day"],
+        upsert(fresh, copies_path, ["station_id", "ts"], _order(), ["day"],
                keep="first")
         stored = read_if_exists(batch.sparkSession, copies_path, fresh.schema)
         if stored is None:
@@ -221,7 +221,7 @@ def start_daily_station_stats(stream: DataFrame, out: str, checkpoint: str,
         ).withColumn("batch", F.lit(batch_id).cast("bigint")) \
             .withColumn("month", F.date_format("local_date", "yyyy-MM"))
         upsert(stats, stats_path, ["station_id", "local_date"], F.col("batch"),
-               ["station_id", "month"], keep="latest")
+               ["month"], keep="latest")
 
     return _start(stream, handle, checkpoint, "daily_station_stats")
 
@@ -253,7 +253,7 @@ def start_rain_events(stream: DataFrame, out: str, checkpoint: str, dry_hours: i
         spark = batch.sparkSession
         entries = counted(payload_entries(batch, READING_VALUE), hour_deadline(grace_hours))
         fresh = _copies(entries, ("rainfall_in",))
-        upsert(fresh, copies_path, ["station_id", "ts"], _order(), ["station_id", "day"],
+        upsert(fresh, copies_path, ["station_id", "ts"], _order(), ["day"],
                keep="first")
         stored = read_if_exists(spark, copies_path, fresh.schema)
         if stored is None:
@@ -323,7 +323,7 @@ def start_daily_refresh(stream: DataFrame, archive: DataFrame, out: str, checkpo
     def handle(batch: DataFrame, batch_id: int) -> None:
         entries = payload_entries(batch, OBSERVATION_VALUE)
         upsert(_copies(entries, ("temperature", "rainfall")), obs_path, ["station_id", "ts"],
-               _order(), ["station_id", "day"], keep="latest")
+               _order(), ["day"], keep="latest")
         touched = F.broadcast(batch.select("station_id").distinct())
         obs = batch.sparkSession.read.parquet(obs_path).select(
             F.col("station_id").cast("bigint"), "ts", "temperature", "rainfall"

@@ -48,12 +48,21 @@ def winners(rows: DataFrame, key: list[str], order, keep: str = "latest") -> Dat
 def upsert(new: DataFrame, path: str, key: list[str], order, partition_cols: list[str],
            keep: str = "latest") -> DataFrame:
     """Merge ``new`` into the table at ``path``; returns the rows of the
-    rewritten partitions (materialized, so callers may read them freely)."""
+    rewritten partitions (materialized, so callers may read them freely).
+
+    Only partitions that ``new`` touches are read and rewritten; the
+    touched-partition list is one row per partition value (days or months,
+    not rows), so broadcasting it is bounded by the table's partition count.
+    With no partition columns the whole table is merged and rewritten, which
+    suits only tables bounded by the number of keys (e.g. stations).
+    """
     spark = new.sparkSession
     existing = read_if_exists(spark, path, new.schema)
     if existing is not None:
-        touched = new.select(*partition_cols).distinct()
-        old = existing.join(touched, partition_cols, "left_semi").select(*new.columns)
+        old = existing.select(*new.columns)
+        if partition_cols:
+            touched = F.broadcast(new.select(*partition_cols).distinct())
+            old = old.join(touched, partition_cols, "left_semi")
         candidates = old.unionByName(new)
     else:
         candidates = new
@@ -62,14 +71,21 @@ def upsert(new: DataFrame, path: str, key: list[str], order, partition_cols: lis
     # checkpoint materializes it first.
     checkpoint_root(spark)
     merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+    _overwrite(merged, path, partition_cols)
     return merged
 
 
+def _overwrite(rows: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Replace the partitions present in ``rows``, or the whole table when it
+    has no partition columns (small tables such as one row per station)."""
+    writer = rows.write.mode("overwrite")
+    if partition_cols:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols)
+    writer.parquet(path)
+
+
 def replace_partitions(rows: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Overwrite exactly the partitions present in ``rows``."""
     checkpoint_root(rows.sparkSession)
     rows = rows.checkpoint(eager=True)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+    _overwrite(rows, path, partition_cols)
