@@ -53,3 +53,11 @@ def output_root(spark: SparkSession) -> str:
 def fresh_output(spark: SparkSession, name: str) -> str:
     """A not-yet-existing folder for one run of the job ``name``."""
     return f"{output_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created (a staging area), on any Hadoop file
+    system. Never call it with a path that came from a caller or a setting."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)

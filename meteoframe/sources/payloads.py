@@ -95,3 +95,25 @@ def observations(observation_payloads: DataFrame) -> DataFrame:
     """Deduplicated observations: station_id, ts, temperature (°C), rainfall
     (gauge tips), payload_id. One row per station and instant."""
     return keep_latest(observation_entries(observation_payloads), ("temperature", "rainfall"))
+
+
+COPY_ORDER_COLUMNS = ("fetched_at", "file_path", "pos")
+
+
+def latest_with_copy_order(entries: DataFrame, value_cols: tuple[str, ...] | list[str]) -> DataFrame:
+    """Like :func:`keep_latest`, but keeps the winner's ``fetched_at``,
+    ``file_path`` and ``pos`` too, so that a stored table can later be merged
+    with newer fetches and still pick the same winner a full rebuild would.
+
+    ``entries`` may already be such a table (a stored table unioned with new
+    entries): the columns needed are station_id, ts, the value columns,
+    payload_id, fetched_at, file_path and pos.
+    """
+    winner = F.max_by(F.struct(*value_cols, "payload_id", *COPY_ORDER_COLUMNS), _copy_order())
+    return (
+        entries.groupBy("station_id", "ts")
+        .agg(winner.alias("w"))
+        .select("station_id", "ts",
+                *[F.col("w").getField(c).alias(c) for c in (*value_cols, "payload_id",
+                                                            *COPY_ORDER_COLUMNS)])
+    )
