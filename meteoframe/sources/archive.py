@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from meteoframe.functions.measures import measure_is_valid, parse_measure
 from meteoframe.functions.timeparse import instant_is_valid, parse_instant
 from meteoframe.schemas import ARCHIVE_TEXT_COLUMNS
+from meteoframe.sources.tables import spread_small_scan
 
 
 def typed_archive(archive_rows: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def typed_archive(archive_rows: DataFrame) -> DataFrame:
     One row per line whose timestamp parses; other lines belong to
     :func:`archive_quarantine`.
     """
-    typed = archive_rows.select(
+    typed = spread_small_scan(archive_rows).select(
         F.col("station_id"),
         parse_instant("ts_text").alias("ts"),
         parse_measure("temperature_text").alias("temperature"),

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from meteoframe.functions.timeparse import parse_instant_strict
 from meteoframe.schemas import METRIC_FIELDS, OBSERVATION_VALUE, READING_VALUE
+from meteoframe.sources.tables import spread_small_scan
 
 _META = ("station_id", "payload_id", "fetched_at", "file_path")
 
@@ -33,7 +34,7 @@ def payload_entries(payloads: DataFrame, value_schema: T.StructType) -> DataFram
     one column per field of ``value_schema``. Empty bodies give no rows and
     fields outside the schema are dropped by the parser.
     """
-    exploded = payloads.select(
+    exploded = spread_small_scan(payloads).select(
         *[F.col(c) for c in _META],
         F.posexplode(body_map(value_schema)).alias("pos", "key", "v"),
     )
