@@ -73,18 +73,20 @@ def current_window(observations: DataFrame, as_of: str, zone: str) -> DataFrame:
     return observations.where((ts >= utc_literal(start)) & (ts < utc_literal(end)))
 
 
-def calendar_spine(station_ids: DataFrame, year: int) -> DataFrame:
-    """station_id, Date, month, day: every date of ``year`` for every station.
+def calendar_spine(station_ids: DataFrame, year: int, keep: list[str] | None = None) -> DataFrame:
+    """station_id, Date, month, day (and the ``keep`` columns): every date of
+    ``year`` for every station row.
 
     A generator per station row rather than a join, so it never pairs rows.
     """
+    keep = keep or []
     dates = F.sequence(F.make_date(F.lit(year), F.lit(1), F.lit(1)),
                        F.make_date(F.lit(year), F.lit(12), F.lit(31)),
                        F.expr("INTERVAL 1 DAY"))
     return (
-        station_ids.select("station_id", F.explode(dates).alias("Date"))
+        station_ids.select("station_id", *keep, F.explode(dates).alias("Date"))
         .select("station_id", "Date", F.month("Date").alias("month"),
-                F.dayofmonth("Date").alias("day"))
+                F.dayofmonth("Date").alias("day"), *keep)
     )
 
 
@@ -135,7 +137,14 @@ def yearly_report(archive: DataFrame, observations: DataFrame, as_of: str = DEFA
     daily_rainfall, running_total.
 
     History is reduced once per (station, month, day) and the current year
-    once per (station, date); the spine joins those reduced tables only.
+    once per (station, date); the two reduced tables are joined on their
+    calendar-day key. Each station's joined days (at most 367 entries, one
+    per calendar day) are then gathered into one map, and the station's
+    dates of the year are generated against it. The whole report is thus one
+    pipeline from one scan of each input: the set of stations is not
+    computed in a second branch that would read and parse the inputs again.
+    The running total reuses the station partitioning of that gathering
+    step, so it adds no exchange.
     """
     year, _, _ = reporting_year(as_of, zone)
     hist = calendar_day_history(archive, zone).select(
@@ -154,13 +163,23 @@ def yearly_report(archive: DataFrame, observations: DataFrame, as_of: str = DEFA
         fahrenheit_2("avg_c").alias("cur_avg_temp"),
         inches_2("rain_tips").alias("daily_rainfall"),
     )
-    station_ids = hist.select("station_id").union(cur.select("station_id")).distinct()
-    spine = calendar_spine(station_ids, year)
-    joined = (
-        spine.join(hist, ["station_id", "month", "day"], "left")
-        .join(cur, ["station_id", "month", "day"], "left")
+    values = ("hist_min_temp", "hist_max_temp", "hist_avg_temp", "cur_min_temp",
+              "cur_max_temp", "cur_avg_temp", "hist_avg_rainfall", "daily_rainfall")
+    days = (
+        hist.join(cur, ["station_id", "month", "day"], "full")
+        .groupBy("station_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct(
+            (F.col("month") * 100 + F.col("day")).alias("k"),
+            F.struct(*values).alias("v")))).alias("days"))
     )
+    spine = calendar_spine(days, year, keep=["days"])
+    joined = spine.select(
+        "station_id", "Date",
+        F.try_element_at("days", F.col("month") * 100 + F.col("day")).alias("v"))
     return joined.select(
+        "station_id", "Date",
+        *[F.col("v").getField(c).alias(c) for c in values],
+    ).select(
         "station_id", "Date",
         "hist_min_temp", "hist_max_temp", "hist_avg_temp",
         "cur_min_temp", "cur_max_temp", "cur_avg_temp",
