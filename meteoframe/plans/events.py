@@ -179,16 +179,26 @@ def _readings(spark: SparkSession, root: str) -> DataFrame:
     return readings(tables.reading_payloads(spark, root))
 
 
+def _temperatures(spark: SparkSession, root: str) -> DataFrame:
+    """Readings with a temperature, stored once: the sequence operators read
+    them in several branches."""
+    r = _readings(spark, root)
+    return session.stored(r.where(F.col("temperature_c").isNotNull())
+                          .select("station_id", "ts", "temperature_c"))
+
+
 def stuck_sensor_runs_job(spark: SparkSession, root: str) -> DataFrame:
-    return stuck_sensor_runs(_readings(spark, root))
+    return stuck_sensor_runs(_temperatures(spark, root))
 
 
 def temperature_spikes_job(spark: SparkSession, root: str) -> DataFrame:
-    return temperature_spikes(_readings(spark, root))
+    return temperature_spikes(_temperatures(spark, root))
 
 
 def rain_events_job(spark: SparkSession, root: str) -> DataFrame:
-    return rain_events(_readings(spark, root))
+    r = _readings(spark, root)
+    wet = session.stored(r.where(F.col("rainfall_in") > 0).select("station_id", "ts", "rainfall_in"))
+    return rain_events(wet)
 
 
 def rolling_24h_rainfall_job(spark: SparkSession, root: str) -> DataFrame:
@@ -196,10 +206,13 @@ def rolling_24h_rainfall_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gap_fill_interpolation_job(spark: SparkSession, root: str) -> DataFrame:
-    return gap_fill_interpolation(_readings(spark, root))
+    return gap_fill_interpolation(_temperatures(spark, root))
 
 
 def feed_asof_alignment_job(spark: SparkSession, root: str) -> DataFrame:
     session.prepare(spark)
-    return feed_asof_alignment(observations(tables.observation_payloads(spark, root)),
-                               _readings(spark, root))
+    obs = observations(tables.observation_payloads(spark, root))
+    r = _readings(spark, root)
+    return feed_asof_alignment(
+        session.stored(obs.select("station_id", "ts", "temperature", "rainfall")),
+        session.stored(r.select("station_id", "ts", "temperature_c", "humidity_percent")))

@@ -96,5 +96,9 @@ def nearest_neighbor_stations_job(spark: SparkSession, root: str) -> DataFrame:
 
 def neighbor_temperature_deviation_job(spark: SparkSession, root: str) -> DataFrame:
     session.prepare(spark)
-    return neighbor_temperature_deviation(tables.stations(spark, root),
-                                          readings(tables.reading_payloads(spark, root)))
+    # The hourly means are read twice (each station's own and its
+    # neighbours'); store the needed columns once rather than parse twice.
+    r = readings(tables.reading_payloads(spark, root))
+    return neighbor_temperature_deviation(
+        tables.stations(spark, root),
+        session.stored(r.select("station_id", "ts", "temperature_c")))

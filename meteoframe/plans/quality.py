@@ -344,7 +344,8 @@ def station_completeness_daily_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reporting_gaps_job(spark: SparkSession, root: str) -> DataFrame:
-    return reporting_gaps(_readings(spark, root))
+    # The gap scan reads its rows in several branches; store the two columns once.
+    return reporting_gaps(session.stored(_readings(spark, root).select("station_id", "ts")))
 
 
 def station_freshness_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

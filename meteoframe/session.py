@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _OUTPUT_CONF = "spark.meteoframe.outputDir"
 
@@ -38,6 +38,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back.
+
+    For plans that read one input in several branches, such as a sequence
+    stitched across time buckets, which reads its rows and a per-bucket
+    summary of them: every branch then scans the stored rows instead of
+    parsing the payloads again, and a lost executor reruns only that scan.
+    Callers project to the columns they need first.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def output_root(spark: SparkSession) -> str:
     """Where jobs called without an explicit destination write.
 
