@@ -165,6 +165,23 @@ def arrival_lag_stats(reading_payloads: DataFrame, late_seconds: float = 3600.0)
         "station_id", "payloads", "min_lag_s", "median_lag_s", "max_lag_s", "late_payloads")
 
 
+# What unregistered_stations returns, stated in SQL over the four stored
+# tables; tests run it in DuckDB and compare.
+UNREGISTERED_STATIONS_SQL = """
+WITH feeds AS (
+    SELECT station_id, 'reading_payloads' AS feed FROM reading_payloads
+    UNION ALL
+    SELECT station_id, 'observation_payloads' AS feed FROM observation_payloads
+    UNION ALL
+    SELECT station_id, 'archive_rows' AS feed FROM archive_rows
+)
+SELECT CAST(station_id AS BIGINT) AS station_id, feed, COUNT(*) AS rows
+FROM feeds
+WHERE station_id NOT IN (SELECT station_id FROM stations)
+GROUP BY station_id, feed
+"""
+
+
 def unregistered_stations(stations: DataFrame, feeds: dict[str, DataFrame]) -> DataFrame:
     """station_id, feed, rows for ids absent from the registry."""
     known = stations.select("station_id")
