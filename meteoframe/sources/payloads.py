@@ -16,15 +16,16 @@ from pyspark.sql import types as T
 
 from meteoframe.functions.timeparse import parse_instant_strict
 from meteoframe.schemas import METRIC_FIELDS, OBSERVATION_VALUE, READING_VALUE
-from meteoframe.sources.tables import spread_small_scan
 
 _META = ("station_id", "payload_id", "fetched_at", "file_path")
 
 
 def body_map(value_schema: T.DataType) -> Column:
     """The body parsed as ``map<string, value_schema>``; a body that is not a
-    JSON object of objects fails the job instead of turning into NULL."""
-    return F.from_json("body", T.MapType(T.StringType(), value_schema), {"mode": "FAILFAST"})
+    JSON object, an empty or null one included, fails the job instead of
+    turning into NULL."""
+    parsed = F.from_json("body", T.MapType(T.StringType(), value_schema), {"mode": "FAILFAST"})
+    return F.coalesce(parsed, F.raise_error(F.concat(F.lit("malformed payload body: payload_id "), F.col("payload_id").cast("string"))))
 
 
 def payload_entries(payloads: DataFrame, value_schema: T.StructType) -> DataFrame:
@@ -34,7 +35,7 @@ def payload_entries(payloads: DataFrame, value_schema: T.StructType) -> DataFram
     one column per field of ``value_schema``. Empty bodies give no rows and
     fields outside the schema are dropped by the parser.
     """
-    exploded = spread_small_scan(payloads).select(
+    exploded = payloads.select(
         *[F.col(c) for c in _META],
         F.posexplode(body_map(value_schema)).alias("pos", "key", "v"),
     )
@@ -42,7 +43,10 @@ def payload_entries(payloads: DataFrame, value_schema: T.StructType) -> DataFram
         *_META,
         "pos",
         "key",
-        parse_instant_strict("key", "instant key").alias("ts"),
+        # A null entry must not pass as a reading without values: as the latest
+        # copy it would erase a good one.
+        F.when(F.col("v").isNull(), F.raise_error(F.concat(F.lit("null entry in payload body: "), F.col("key"))))
+         .otherwise(parse_instant_strict("key", "instant key")).alias("ts"),
         *[F.col("v").getField(f.name).alias(f.name) for f in value_schema.fields],
     )
 

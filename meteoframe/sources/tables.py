@@ -25,24 +25,6 @@ _STATION_COLUMNS = (
 )
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Rows of a scan that yields fewer splits than the cluster has cores,
-    dealt round-robin over all cores.
-
-    Parsing payload bodies and archive text is the costly step of every job.
-    A Parquet row group is the smallest split, so a table stored as a few
-    large files is parsed by a few tasks while the other cores idle; spreading
-    it first costs one exchange of the raw rows. A table of many files
-    already yields enough splits and is returned as it is.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 

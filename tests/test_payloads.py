@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from conftest import assert_frames_match
 from pyspark.sql import functions as F
@@ -108,3 +110,17 @@ def test_station_id_stays_a_key(spark, data_dir):
     df = tables.reading_payloads(spark, f"{data_dir}/sf0.001")
     assert dict(df.dtypes)["station_id"] == "bigint"
     assert df.where(F.col("station_id").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("body", ['{"2024-01-01T00:00:00Z": null}', "", None, "null"])
+def test_malformed_bodies_fail_instead_of_erasing_readings(spark, body):
+    rows = [(1, 1, datetime(2024, 1, 1, 1), "a", body)]
+    payloads = spark.createDataFrame(rows, "payload_id long, station_id long, fetched_at timestamp, file_path string, body string")
+    with pytest.raises(Exception, match="payload body|MALFORMED"):
+        readings(payloads).collect()
+
+
+def test_an_empty_object_is_a_valid_body(spark):
+    rows = [(1, 1, datetime(2024, 1, 1, 1), "a", "{}")]
+    payloads = spark.createDataFrame(rows, "payload_id long, station_id long, fetched_at timestamp, file_path string, body string")
+    assert readings(payloads).collect() == []

@@ -1,26 +1,8 @@
-"""Spreading few-split scans and storing shared inputs keep every row."""
+"""Storing shared inputs keeps every row."""
 
 from __future__ import annotations
 
-import tempfile
-from collections import Counter
-
 from meteoframe import session
-from meteoframe.sources.tables import spread_small_scan
-
-
-def test_spread_small_scan_keeps_rows_and_uses_all_cores(spark):
-    path = tempfile.mkdtemp(prefix="meteoframe-scan-") + "/one_file.parquet"
-    rows = [(i % 3, f"body {i}") for i in range(500)] + [(1, None), (1, None)]  # repeats, nulls
-    spark.createDataFrame(rows, "station_id long, body string").coalesce(1).write.parquet(path)
-    scan = spark.read.parquet(path)
-    assert scan.rdd.getNumPartitions() == 1
-    spread = spread_small_scan(scan)
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert Counter(map(tuple, spread.collect())) == Counter(map(tuple, scan.collect()))
-
-    many = scan.repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread_small_scan(many) is many
 
 
 def test_stored_equals_its_input(spark):
