@@ -103,7 +103,8 @@ def gap_fill_interpolation(readings_df: DataFrame, max_gap_minutes: float = 60.0
     """A 15-minute temperature grid per station with short holes interpolated.
 
     Grid points run from the quarter-hour floor of the station's first to its
-    last reading with a temperature, generated day by day. Readings and grid
+    last reading with a temperature, generated day by day. Only readings that
+    sit on the grid give values. These and the grid
     points are merged into one sequence; the nearest reading before and
     after each point are carried to it from both directions.
     """
@@ -123,7 +124,7 @@ def gap_fill_interpolation(readings_df: DataFrame, max_gap_minutes: float = 60.0
         "station_id", "ts")
     point = F.struct(F.col("ts").alias("at"), F.col("temperature_c").alias("t"))
     merged = (
-        temps.select("station_id", "ts", point.alias("r"), F.lit(0).alias("kind"))
+        temps.where(F.col("ts") == quarter_hour_start("ts")).select("station_id", "ts", point.alias("r"), F.lit(0).alias("kind"))
         .unionByName(grid.select("station_id", "ts", F.lit(None).cast(temps.select(point.alias("r"))
                                  .schema["r"].dataType).alias("r"), F.lit(1).alias("kind")))
     )

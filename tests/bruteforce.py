@@ -303,18 +303,20 @@ def gap_fill(rd: pd.DataFrame) -> pd.DataFrame:
     for sid, g in per_station(rd[rd.temperature_c.notna()]):
         ts = g.ts.tolist()
         temps = g.temperature_c.tolist()
-        first = ts[0]
+        first, last = ts[0], ts[-1]
+        on_grid = [(t, v) for t, v in zip(ts, temps) if t.minute % 15 == t.second == t.microsecond == 0]
+        ts, temps = [t for t, _ in on_grid], [v for _, v in on_grid]
         point = first - timedelta(minutes=first.minute % 15, seconds=first.second,
                                   microseconds=first.microsecond)
         j = 0
-        while point <= ts[-1]:
+        while point <= last:
             while j + 1 < len(ts) and ts[j + 1] <= point:
                 j += 1
-            if ts[j] == point:
+            if ts and ts[j] == point:
                 rows.append({"station_id": sid, "ts": point, "temperature_c": temps[j],
                              "filled": False})
             else:
-                b = j if ts[j] < point else None
+                b = j if ts and ts[j] < point else None
                 a = j + 1 if b is not None and j + 1 < len(ts) else None
                 if b is not None and a is not None and ts[a] - ts[b] <= timedelta(minutes=60):
                     frac = (point - ts[b]) / (ts[a] - ts[b])

@@ -92,11 +92,12 @@ def test_runs_and_events_cross_midnight(spark):
 
 
 def test_interpolation_across_midnight(spark):
-    rows = [(1, datetime(2024, 3, 1, 23, 40), 10.0, None),
+    rows = [(1, datetime(2024, 3, 1, 23, 45), 10.0, None),
+            (1, datetime(2024, 3, 1, 23, 50), 99.0, None),  # off the grid
             (1, datetime(2024, 3, 2, 0, 30), 20.0, None),
             (1, datetime(2024, 3, 2, 3, 0), 5.0, None)]
     rd = _readings_df(spark, rows)
     out = events.gap_fill_interpolation(rd).toPandas()
     assert_frames_match(out, bf.gap_fill(rd.toPandas()), ["station_id", "ts"])
     midnight = out[out.ts == datetime(2024, 3, 2, 0, 0)].iloc[0]
-    assert midnight.filled and abs(midnight.temperature_c - 14.0) < 1e-9
+    assert midnight.filled and abs(midnight.temperature_c - (10 + 10 / 3)) < 1e-9
