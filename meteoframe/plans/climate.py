@@ -302,7 +302,7 @@ def max_rain_intensity_daily(readings_df: DataFrame, zone: str = DEFAULT_ZONE) -
 def pressure_tendency(readings_df: DataFrame, rise_hpa: float = 1.6) -> DataFrame:
     """Change against the hour exactly three hours earlier, by an equi-join
     on (station, hour) rather than a window over the station."""
-    hours = _hourly_mean(readings_df, "pressure_hPa", "pressure_hpa")
+    hours = session.stored(_hourly_mean(readings_df, "pressure_hPa", "pressure_hpa"))
     earlier = hours.select("station_id", (F.col("hour") + F.expr("INTERVAL 3 HOURS")).alias("hour"),
                            F.col("pressure_hpa").alias("earlier"))
     change = F.col("pressure_hpa") - F.col("earlier")
@@ -314,7 +314,7 @@ def pressure_tendency(readings_df: DataFrame, rise_hpa: float = 1.6) -> DataFram
 
 
 def hourly_temperature_change(readings_df: DataFrame) -> DataFrame:
-    hours = _hourly_mean(readings_df, "temperature_c", "temp_c")
+    hours = session.stored(_hourly_mean(readings_df, "temperature_c", "temp_c"))
     paired = with_previous(hours, ["temp_c"], order="hour", unit="month")
     return paired.select(
         "station_id", "hour", "temp_c", F.col("prev_hour"),
@@ -369,7 +369,9 @@ def hottest_days_top10(observations_df: DataFrame, zone: str = DEFAULT_ZONE, n:
 
 def station_rainfall_ranking(observations_df: DataFrame, as_of: str = DEFAULT_AS_OF,
                              zone: str = DEFAULT_ZONE) -> DataFrame:
-    totals = (
+    # Stored once: ranks are joined back on the total, which a second
+    # computation could give with another last bit.
+    totals = session.stored(
         current_window(observations_df, as_of, zone)
         .groupBy("station_id").agg(_rain_inches("rainfall").alias("total_in"))
     )

@@ -48,9 +48,10 @@ METRIC_RANGES = {
 }
 
 
-def distinct_payloads(payloads: DataFrame) -> DataFrame:
-    """Rows equal in payload_id are stored copies of one fetch; keep one."""
-    return payloads.dropDuplicates(["payload_id"])
+def distinct_entries(payloads: DataFrame, value_schema: T.StructType) -> DataFrame:
+    """Body entries, once each: rows equal in payload_id are stored copies of
+    one fetch. Bodies are parsed first, so that only small columns are shuffled."""
+    return payload_entries(payloads, value_schema).dropDuplicates(["payload_id", "pos"])
 
 
 def stack_metrics(readings_df: DataFrame, fields=METRIC_FIELDS) -> DataFrame:
@@ -72,7 +73,7 @@ def sensor_range_violations(readings_df: DataFrame) -> DataFrame:
 
 def duplicate_reading_conflicts(reading_payloads: DataFrame) -> DataFrame:
     """Station instants delivered with differing metric values."""
-    entries = payload_entries(distinct_payloads(reading_payloads), READING_VALUE)
+    entries = distinct_entries(reading_payloads, READING_VALUE)
     version = F.struct(*[F.col(f) for f in METRIC_FIELDS])
     return (
         entries.groupBy("station_id", "ts")
@@ -86,7 +87,7 @@ def reading_redundancy(reading_payloads: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("payload_rows"),
         F.count_distinct("payload_id").alias("payloads"),
     )
-    entries = payload_entries(distinct_payloads(reading_payloads), T.StructType([]))
+    entries = distinct_entries(reading_payloads, T.StructType([]))
     body = entries.groupBy("station_id").agg(
         F.count(F.lit(1)).alias("entries"),
         F.count_distinct("ts").alias("readings"),
@@ -147,8 +148,9 @@ def arrival_lag_stats(reading_payloads: DataFrame, late_seconds: float = 3600.0)
     keys = F.map_keys(body_map(T.StringType()))
     newest = F.array_max(F.transform(keys, lambda k: parse_instant_strict(k, "instant key")))
     lags = (
-        distinct_payloads(reading_payloads)
-        .select("station_id", "fetched_at", newest.alias("newest"))
+        reading_payloads
+        .select("payload_id", "station_id", "fetched_at", newest.alias("newest"))
+        .dropDuplicates(["payload_id"])
         .where(F.col("newest").isNotNull())
         .select("station_id",
                 ((F.unix_micros("fetched_at") - F.unix_micros("newest")) / 1_000_000).alias("lag_s"))
@@ -199,12 +201,11 @@ def unregistered_stations(stations: DataFrame, feeds: dict[str, DataFrame]) -> D
 
 def unknown_metric_fields(reading_payloads: DataFrame) -> DataFrame:
     """Fields outside the ten known metrics (exact, case-sensitive names)."""
-    fields_map = T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType()))
-    entries = distinct_payloads(reading_payloads).select(
-        "station_id",
-        F.explode(F.from_json("body", fields_map, {"mode": "FAILFAST"})).alias("key", "fields"),
-    )
-    names = entries.select("station_id", F.explode(F.map_keys("fields")).alias("field"))
+    entries = reading_payloads.select(
+        "payload_id", "station_id",
+        F.posexplode(body_map(T.MapType(T.StringType(), T.StringType()))).alias("pos", "key", "fields"))
+    names = entries.select("payload_id", "pos", "station_id", F.map_keys("fields").alias("names")) \
+        .dropDuplicates(["payload_id", "pos"]).select("station_id", F.explode("names").alias("field"))
     return (
         names.where(~F.col("field").isin(*METRIC_FIELDS))
         .groupBy("field")
