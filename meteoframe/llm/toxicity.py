@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoframe.llm.texts import documents, fold, id_and_text, labelled_sample, labels, map_batches
+from meteoframe.session import stored
 
-BUCKETS = 1 << 20
 #: Lengths of the word beginnings that are terms too.
 BEGINNINGS = (3, 4, 5, 6, 7)
 FACTORS = 4
@@ -35,11 +35,11 @@ _TRIM = re.compile(r"^[\W_]+|[\W_]+$")
 _MEMO_WORDS = 300_000
 
 
-def word_buckets(word: str) -> list[int]:
-    """Hash buckets of a word and its beginnings, without outer punctuation."""
+def word_terms(word: str) -> list[int]:
+    """32-bit hashes of a word and its beginnings, without outer punctuation."""
     word = _TRIM.sub("", word)
     terms = [word, *("^" + word[:n] for n in BEGINNINGS if n <= len(word))] if word else []
-    return [crc32(t.encode()) % BUCKETS for t in terms]
+    return [crc32(t.encode()) for t in terms]
 
 
 def _sigmoid(x):
@@ -49,8 +49,8 @@ def _sigmoid(x):
 class FactorizationMachine:
     """Chance of label 1 from the set of terms in a text. Each term counts once."""
 
-    def __init__(self, terms: np.ndarray, bias: float, weights: np.ndarray, vectors: np.ndarray):
-        self.terms = {int(t): i for i, t in enumerate(terms)}
+    def __init__(self, terms: list[int], bias: float, weights: np.ndarray, vectors: np.ndarray):
+        self.terms = {t: i for i, t in enumerate(terms)}
         self.bias, self.weights, self.vectors = bias, weights, vectors
 
     def score(self, present: list[int]) -> float:
@@ -59,28 +59,27 @@ class FactorizationMachine:
         return float(_sigmoid(self.bias + self.weights[present].sum() + pairs))
 
 
-def informative(rows: list[tuple[np.ndarray, int]]) -> np.ndarray:
-    """Terms whose share of documents differs most between the two classes."""
-    counts = np.zeros((2, BUCKETS))
-    for terms, label in rows:
-        counts[label, terms] += 1
-    totals = np.maximum([[sum(y == c for _, y in rows)] for c in (0, 1)], 1)
-    pooled = counts.sum(0) / totals.sum()
-    evidence = np.zeros(BUCKETS)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        for c in (0, 1):
-            for seen, expected in ((counts[c], totals[c] * pooled), (totals[c] - counts[c], totals[c] * (1 - pooled))):
-                evidence += 2 * np.nan_to_num(np.where(seen > 0, seen * np.log(seen / expected), 0))
-    best = np.argsort(-evidence, kind="stable")[:MOST_TERMS]
-    return np.sort(best[evidence[best] >= LEAST_EVIDENCE])
-
-
-def fit(rows: list[tuple[np.ndarray, int]], epochs: int = 60, rate: float = 0.05, decay: float = 1e-4, seed: int = 7) -> FactorizationMachine:
-    """Fits the machine to (terms, label) rows by Adam on the weighted log loss."""
-    terms = informative(rows)
+def informative(rows: DataFrame) -> list[int]:
+    """Terms whose share of documents differs most between the classes, by the
+    G statistic of (terms, label) rows; at most MOST_TERMS."""
+    classes = rows.agg(*(F.count(F.when(F.col("label") == c, 1)) for c in (0, 1))).first()
+    total = max(1, sum(classes))
+    seen = rows.select("label", F.explode("terms").alias("term")).groupBy("term") \
+        .agg(F.count("*").alias("all"), F.sum("label").alias("in1")).withColumn("in0", F.col("all") - F.col("in1"))
+    evidence = F.lit(0.0)
+    for c, size in enumerate(classes):
+        for found, share in ((F.col(f"in{c}"), F.col("all") / total), (size - F.col(f"in{c}"), 1 - F.col("all") / total)):
+            evidence += F.when(found > 0, 2 * found * F.log(found / (size * share))).otherwise(0.0)
+    best = seen.withColumn("evidence", evidence).where(F.col("evidence") >= LEAST_EVIDENCE)
+    return sorted(r.term for r in best.orderBy(F.desc("evidence"), "term").limit(MOST_TERMS).collect())
+
+
+def fit(terms: list[int], rows: list[tuple[list[int], int]], epochs: int = 60, rate: float = 0.05, decay: float = 1e-4, seed: int = 7) -> FactorizationMachine:
+    """Fits the machine to (places in ``terms``, label) rows by Adam on the
+    weighted log loss."""
     x = np.zeros((len(rows), len(terms)), np.float32)
     for i, (present, _) in enumerate(rows):
-        x[i] = np.isin(terms, present)
+        x[i, present] = 1
     y = np.array([label for _, label in rows], np.float32)
     share = np.clip(y.mean() if len(y) else 0.5, 0.01, 0.99)
     importance = np.where(y == 1, 0.5 / share, 0.5 / (1 - share))
@@ -106,16 +105,21 @@ def fit(rows: list[tuple[np.ndarray, int]], epochs: int = 60, rate: float = 0.05
 
 def _terms():
     def work(texts, marks):
-        return [sorted({b for w in set(t.lower().split()) for b in word_buckets(w)}) for t in texts], marks
+        return [sorted({b for w in set(t.lower().split()) for b in word_terms(w)}) for t in texts], marks
     return work
 
 
 def train(docs: DataFrame, known: DataFrame, label: str = "toxic", per_class: int = PER_CLASS) -> FactorizationMachine:
     """A machine fitted to a bounded sample of the labelled documents."""
     sample = labelled_sample(docs, known, label, per_class).select("text", "label")
-    rows = map_batches(sample, _terms, "terms array<bigint>, label bigint").toPandas()
-    rows = sorted(((np.array(t, int), int(y)) for t, y in zip(rows["terms"], rows["label"])), key=lambda r: (r[1], r[0].tolist()))
-    return fit(rows)
+    rows = stored(map_batches(sample, _terms, "terms array<bigint>, label bigint"))
+    terms = informative(rows)
+
+    def known_places():
+        places = {t: i for i, t in enumerate(terms)}
+        return lambda texts, marks: ([[places[t] for t in text if t in places] for text in texts], marks)
+    small = map_batches(rows, known_places, "places array<bigint>, label bigint").collect()
+    return fit(terms, sorted((list(r.places), r.label) for r in small))
 
 
 def score(docs: DataFrame, model: FactorizationMachine, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -123,7 +127,7 @@ def score(docs: DataFrame, model: FactorizationMachine, id_col: str = "doc_id",
     def make():
         @lru_cache(_MEMO_WORDS)
         def known(word):
-            return tuple(model.terms[b] for b in word_buckets(word) if b in model.terms)
+            return tuple(model.terms[b] for b in word_terms(word) if b in model.terms)
 
         def work(ids, texts):
             return ids, [model.score(sorted({t for w in set(x.lower().split()) for t in known(w)})) for x in texts]
