@@ -9,11 +9,17 @@ The memo is emptied when full, which costs time but changes no result.
 from __future__ import annotations
 
 import os
+from array import array
+from functools import cache
 from unicodedata import normalize
 
 import numpy as np
+import regex
 
-MEMO_WORDS = 400_000
+#: About 150 MB.
+MEMO_WORDS = 800_000
+#: What the tokenizer treats as one piece before it looks up its vocabulary.
+PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
 def tokenizer_path(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -21,7 +27,7 @@ def tokenizer_path(path: str | None = None, name: str = "word_bpe_49k.json") ->
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def byte_letters() -> list[str]:
+def byte_letters() -> dict[int, str]:
     """The printable letter that byte-level vocabularies write for each byte:
     itself if it is printable Latin-1, else the next free letter from 256 on."""
     letters, free = [], 256
@@ -29,7 +35,7 @@ def byte_letters() -> list[str]:
         printable = 33 <= b <= 126 or 161 <= b <= 255 and b != 173
         letters.append(chr(b if printable else free))
         free += not printable
-    return letters
+    return dict(enumerate(letters))
 
 
 class WordEncoder:
@@ -43,29 +49,39 @@ class WordEncoder:
         self._model = self._tokenizer.model
         self._letters = byte_letters()
         self._memo: dict[bytes, bytes] = {}
+        self._pieces: dict[str, bytes] = {}
         #: Narrowest unsigned type that holds every id.
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self._code = self.dtype.char
+
+    def _piece(self, piece: str) -> bytes:
+        if piece not in self._pieces:
+            spelled = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self._letters)
+            self._pieces[piece] = array(self._code, [t.id for t in self._model.tokenize(spelled)]).tobytes()
+        return self._pieces[piece]
 
     def _ids(self, word: bytes) -> bytes:
-        # A closing full stop or comma after a letter is a token of its own.
-        if word[-1:] in (b".", b",") and word[-2:-1].isalpha():
-            return self._ids(word[:-1]) + self._ids(word[-1:])
-        if word not in self._memo:
-            lower = "".join(map(str.lower, normalize("NFC", word.decode())))
-            if lower.isalpha():  # one run of letters goes straight to the model
-                spelled = "".join([self._letters[b] for b in lower.encode()])
-                ids = [t.id for t in self._model.tokenize(spelled)]
-            else:
-                ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
-            self._memo[word] = np.array(ids, self.dtype).tobytes()
-        return self._memo[word]
+        if word.isalpha():
+            return self._piece(word.lower().decode())
+        text = normalize("NFC", word.decode())
+        if b"<|" in word or not text.isprintable():  # special tokens and control characters
+            return array(self._code, self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        lower = "".join(map(str.lower, text)) if "Σ" in text else text.lower()  # lower case knows no word ends
+        return b"".join(map(self._piece, PIECES.findall(lower)))
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of ``text``; none for a null or blank text."""
         words = (text or "").encode().split()
         memo = self._memo
-        if len(memo) > MEMO_WORDS:
+        if len(memo) + len(self._pieces) > MEMO_WORDS:
             memo.clear()
+            self._pieces.clear()
         for word in set(words).difference(memo):
             memo[word] = self._ids(word)
-        return np.frombuffer(b"".join([memo[w] for w in words]), self.dtype)
+        return np.frombuffer(b"".join(map(memo.__getitem__, words)), self.dtype)
+
+
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """The process's encoder for ``path``, whose memo later tasks use on."""
+    return WordEncoder(path)

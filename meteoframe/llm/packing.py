@@ -15,7 +15,7 @@ import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from meteoframe.llm.encoding import WordEncoder, tokenizer_path
+from meteoframe.llm.encoding import tokenizer_path, word_encoder
 from meteoframe.llm.texts import documents, id_and_text, map_batches
 
 LENGTH = 2048
@@ -72,7 +72,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, length: int = LENGTH, op
     path = tokenizer_path(tokenizer)
 
     def make():
-        encoder = WordEncoder(path)
+        encoder = word_encoder(path)
         bins = OpenBins(length, open_bins, TaskContext.get().partitionId() << 40)
 
         def work(doc_ids, texts):

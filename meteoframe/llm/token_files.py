@@ -21,7 +21,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoframe.llm.encoding import WordEncoder, tokenizer_path
+from meteoframe.llm.encoding import tokenizer_path, word_encoder
 from meteoframe.llm.texts import documents, id_and_text
 from meteoframe.session import fresh_output
 
@@ -126,7 +126,7 @@ def write_tokens(docs: DataFrame, out: str, tokenizer: str | None = None, length
         first = next((b for b in batches if b.num_rows), None)
         if first is None:
             return
-        encoder = WordEncoder(path)
+        encoder = word_encoder(path)
 
         def rows():
             for batch in (x for part in ([first], batches) for x in part):
