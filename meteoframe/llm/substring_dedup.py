@@ -44,11 +44,11 @@ def _hashes(joined: bytes, starts, ends) -> np.ndarray:
 
 
 def parse(words: list[bytes], window: int = WINDOW) -> tuple[np.ndarray, ...]:
-    """(anchor, block, first, last) of each block of a document: hashes of the
-    anchor and of the words that its windows cover, and the first and last
-    window, named by their first word."""
+    """(anchor, block, first) of each block of a document: hashes of the anchor
+    and of the words that its windows cover, and the first window, named by its
+    first word. A block ends where the next begins."""
     if len(words) < window:
-        return tuple(np.zeros(0, "<i8") for _ in range(4))
+        return tuple(np.zeros(0, "<i8") for _ in range(3))
     joined, (starts, ends) = b" ".join(words), _bounds(words)
     phrases = _hashes(joined, starts[:len(words) - _PHRASE + 1], ends[_PHRASE - 1:])
     choices = np.lib.stride_tricks.sliding_window_view(phrases, window - _PHRASE + 1)
@@ -56,7 +56,7 @@ def parse(words: list[bytes], window: int = WINDOW) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
     last = np.append(first[1:], len(at)) - 1
     blocks = _hashes(joined, starts[first], ends[last + window - 1])
-    return phrases[at[first]].view("<i8"), blocks.view("<i8"), first, last
+    return phrases[at[first]].view("<i8"), blocks.view("<i8"), first
 
 
 def _parsed(window: int):
@@ -119,8 +119,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
     texts = id_and_text(docs, id_col, text_col).select("doc_id", F.xxhash64("text").alias("key"), "text")
     parsed = stored(map_batches(
         texts, _parsed(window), "doc_id bigint, key bigint, n_words bigint, sha string, anchor array<bigint>, "
-        "block array<bigint>, first array<bigint>, last array<bigint>"))
-    entries = parsed.where("doc_id is not null").select("doc_id", "key", F.inline(F.arrays_zip("anchor", "block", "first", "last")))
+        "block array<bigint>, first array<int>"))
+    after = F.array_append(F.slice("first", F.lit(2), F.size("first")), (F.col("n_words") - window + 1).cast("int"))
+    entries = parsed.where(f"doc_id is not null and n_words >= {window}").withColumn("last", F.transform(after, lambda n: n - 1)) \
+        .select("doc_id", "key", F.inline(F.arrays_zip("anchor", "block", "first", "last")))
 
     several = entries.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
     entries = stored(entries.join(several, "anchor"))
@@ -136,7 +138,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
         "doc_id", "key", "text", "runs", F.col("check.anchor").alias("anchor"), F.col("check.first").alias("first"), F.col("check.last").alias("last")))
 
     windows = map_batches(touched, _boundary_windows(window), "anchor bigint, hash bigint, doc_id bigint, key bigint, first bigint")
-    owners = windows.groupBy("anchor", "hash").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("other")).where("owner < other")
+    owners = windows.groupBy("anchor", "hash").agg(F.min("doc_id").alias("owner"))
     found = windows.join(owners, ["anchor", "hash"]).where("owner < doc_id") \
         .groupBy("doc_id", "key").agg(F.collect_list("first").alias("found"))
     cleaned = map_batches(touched.join(found, ["doc_id", "key"], "left").select("doc_id", "text", "runs", "found"), _cleaned(window),
