@@ -124,10 +124,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
     entries = parsed.where(f"doc_id is not null and n_words >= {window}").withColumn("last", F.transform(after, lambda n: n - 1)) \
         .select("doc_id", "key", F.inline(F.arrays_zip("anchor", "block", "first", "last")))
 
-    several = entries.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
+    several = entries.groupBy("anchor").count().where("count > 1").select("anchor")
     entries = stored(entries.join(several, "anchor"))
     index = entries.groupBy("anchor", "block").agg(F.min("doc_id").alias("owner"))
-    differing = index.groupBy("anchor").agg((F.min("block") < F.max("block")).alias("differs")).where("differs")
+    differing = index.groupBy("anchor").agg((F.min("owner") < F.max("owner")).alias("differs")).where("differs")
     judged = entries.join(index.join(differing, "anchor", "left"), ["anchor", "block"]) \
         .withColumn("copied", F.col("owner") < F.col("doc_id")).where("copied or differs")
     # Each list holds a part of one document's own blocks.
