@@ -84,6 +84,26 @@ def rain_events(readings_df: DataFrame, dry_hours: int = 6) -> DataFrame:
     )
 
 
+def merge_events(events: DataFrame, dry_hours: int = 6) -> DataFrame:
+    """Rain events found in separate sets of readings, joined where less than
+    ``dry_hours`` lie between them.
+
+    Events of one set are ``dry_hours`` apart, so a station's window holds a
+    few rows a day however often it reports.
+    """
+    by_start = Window.partitionBy("station_id").orderBy("event_start", "event_end")
+    events = events.withColumn("reached", F.max("event_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1)))
+    opens = F.col("reached").isNull() | (_minutes_between("event_start", "reached") >= dry_hours * 60)
+    return (
+        events.withColumn("event", F.sum(opens.cast("int")).over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("station_id", "event")
+        .agg(F.min("event_start").alias("event_start"), F.max("event_end").alias("event_end"),
+             F.sum("wet_readings").alias("wet_readings"), F.sum("total_in").alias("total_in"),
+             F.max("peak_in").alias("peak_in"))
+        .drop("event")
+    )
+
+
 def rolling_24h_rainfall(readings_df: DataFrame) -> DataFrame:
     """Rain over (ts − 24 h, ts] at every reading.
 

@@ -73,20 +73,21 @@ def current_window(observations: DataFrame, as_of: str, zone: str) -> DataFrame:
     return observations.where((ts >= utc_literal(start)) & (ts < utc_literal(end)))
 
 
-def calendar_spine(station_ids: DataFrame, year: int, keep: list[str] | None = None) -> DataFrame:
-    """station_id, Date, month, day (and the ``keep`` columns): every date of
-    ``year`` for every station row.
+def dates_of(year: int) -> F.Column:
+    """Every date of ``year`` as an array."""
+    return F.sequence(F.make_date(F.lit(year), F.lit(1), F.lit(1)),
+                      F.make_date(F.lit(year), F.lit(12), F.lit(31)),
+                      F.expr("INTERVAL 1 DAY"))
+
+
+def calendar_spine(station_ids: DataFrame, year: int) -> DataFrame:
+    """station_id, Date, month, day: every date of ``year`` for every station row.
 
     A generator per station row rather than a join, so it never pairs rows.
     """
-    keep = keep or []
-    dates = F.sequence(F.make_date(F.lit(year), F.lit(1), F.lit(1)),
-                       F.make_date(F.lit(year), F.lit(12), F.lit(31)),
-                       F.expr("INTERVAL 1 DAY"))
     return (
-        station_ids.select("station_id", *keep, F.explode(dates).alias("Date"))
-        .select("station_id", "Date", F.month("Date").alias("month"),
-                F.dayofmonth("Date").alias("day"), *keep)
+        station_ids.select("station_id", F.explode(dates_of(year)).alias("Date"))
+        .select("station_id", "Date", F.month("Date").alias("month"), F.dayofmonth("Date").alias("day"))
     )
 
 
@@ -146,8 +147,14 @@ def yearly_report(archive: DataFrame, observations: DataFrame, as_of: str = DEFA
     The running total reuses the station partitioning of that gathering
     step, so it adds no exchange.
     """
+    return yearly_report_from_history(calendar_day_history(archive, zone), observations, as_of, zone)
+
+
+def yearly_report_from_history(history: DataFrame, observations: DataFrame, as_of: str = DEFAULT_AS_OF,
+                               zone: str = DEFAULT_ZONE) -> DataFrame:
+    """:func:`yearly_report` from an archive already reduced by ``calendar_day_history``."""
     year, _, _ = reporting_year(as_of, zone)
-    hist = calendar_day_history(archive, zone).select(
+    hist = history.select(
         "station_id", "month", "day",
         fahrenheit_2("hist_min_c").alias("hist_min_temp"),
         fahrenheit_2("hist_max_c").alias("hist_max_temp"),
@@ -172,10 +179,11 @@ def yearly_report(archive: DataFrame, observations: DataFrame, as_of: str = DEFA
             (F.col("month") * 100 + F.col("day")).alias("k"),
             F.struct(*values).alias("v")))).alias("days"))
     )
-    spine = calendar_spine(days, year, keep=["days"])
-    joined = spine.select(
-        "station_id", "Date",
-        F.try_element_at("days", F.col("month") * 100 + F.col("day")).alias("v"))
+    # Each date takes its own values before the explode, so that no row
+    # carries the station's whole map.
+    dated = F.transform(dates_of(year), lambda d: F.struct(
+        d.alias("Date"), F.try_element_at("days", F.month(d) * 100 + F.dayofmonth(d)).alias("v")))
+    joined = days.select("station_id", F.explode(dated).alias("d")).select("station_id", "d.Date", "d.v")
     return joined.select(
         "station_id", "Date",
         *[F.col("v").getField(c).alias(c) for c in values],

@@ -5,18 +5,16 @@ Payload rows (``payload_id``, ``station_id``, ``fetched_at``, ``file_path``,
 handler that
 
 1. flattens the micro-batch's bodies into entries,
-2. merges them into a stored copies table (partitioned by UTC day)
-   where, per station and instant, the latest copy wins (ingestion) or the
-   first counted copy wins (live summaries),
-3. recomputes its outputs only for the keys the batch touched, from the
-   stored copies, with the same batch operators the backfills use.
-
-Merges are deterministic functions of the data, so a replayed micro-batch
-changes nothing and a stream restarted from its checkpoint reaches the same
-tables as one that never stopped. Copies are ranked by their fetch order
-rather than by arrival inside a micro-batch, which is why the jobs do not
-rely on streaming de-duplication (it keeps an arbitrary copy among those of
-one micro-batch).
+2. adds the readings it had not seen to an append-only table
+   (see :mod:`meteoframe.streaming.tables`),
+3. recomputes its outputs only for the keys the batch touched, with the same
+   batch operators the backfills use, and adds those too.
+
+A replayed micro-batch writes the same rows again, so a stream restarted from
+its checkpoint reaches the same tables as one that never stopped. Copies are
+ranked by their fetch order rather than by arrival inside a micro-batch, which
+is why the jobs do not rely on streaming de-duplication (it keeps an arbitrary
+copy among those of one micro-batch).
 
 Lateness: a live summary counts a reading only if its payload was fetched
 before the end of the reading's UTC hour (or local day) plus a grace period.
@@ -30,52 +28,78 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meteoframe import DEFAULT_AS_OF, DEFAULT_ZONE
+from meteoframe import DEFAULT_AS_OF, DEFAULT_ZONE, session
 from meteoframe.functions.calendar import hour_start, local_date, local_midnight
 from meteoframe.functions.units import tips_to_inches
+from meteoframe.operators.daily import calendar_day_history
 from meteoframe.operators.hourly import conditions, hourly_rollup
-from meteoframe.plans.events import rain_events
-from meteoframe.plans.yearly import publish_yearly_reports, yearly_report
+from meteoframe.plans.events import merge_events, rain_events
+from meteoframe.plans.yearly import (
+    publish_yearly_reports,
+    read_yearly_reports,
+    reporting_year,
+    yearly_report_from_history,
+)
 from meteoframe.schemas import (
     HOURLY_COLUMNS,
     METRIC_FIELDS,
+    METRIC_NAMES,
     OBSERVATION_VALUE,
     PAYLOAD_COLUMNS,
     READING_VALUE,
+    READINGS_COLUMNS,
 )
 from meteoframe.sinks.writers import write_station_snapshot
-from meteoframe.sources.payloads import payload_entries
-from meteoframe.streaming.tables import path_exists, read_if_exists, replace_partitions, upsert
+from meteoframe.sources.payloads import keep_first, latest_with_copy_order, payload_entries
+from meteoframe.streaming.tables import (
+    last_version,
+    newest,
+    path_exists,
+    read_batches,
+    write_batch,
+)
 
 PAYLOAD_SCHEMA = ("payload_id bigint, station_id bigint, fetched_at timestamp, file_path string, "
                   "body string")
-_ORDER_COLS = ("fetched_at", "file_path", "pos")
 
 
-def payload_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Payload files under ``source`` as a stream, oldest file first."""
-    return (
-        spark.readStream.schema(PAYLOAD_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-        .select(*PAYLOAD_COLUMNS)
-    )
+def _doubles(names) -> str:
+    return ", ".join(f"{n} double" for n in names)
+
+
+_COPY_ORDER = "payload_id bigint, fetched_at timestamp, file_path string, pos int"
+_READINGS = f"station_id bigint, ts timestamp, {_doubles(METRIC_FIELDS)}, {_COPY_ORDER}"
+_OBSERVATIONS = f"station_id bigint, ts timestamp, temperature double, rainfall double, {_COPY_ORDER}"
+_HOURS = f"station_id bigint, timestamp string, {_doubles(METRIC_NAMES)}"
+_DAYS = ("station_id bigint, readings bigint, temp_min_c double, temp_max_c double, "
+         "temp_avg_c double, rainfall_in double")
+_EVENTS = ("station_id bigint, event_start timestamp, event_end timestamp, wet_readings bigint, "
+           "total_in double, peak_in double")
+
+
+def payload_stream(spark: SparkSession, source: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Payload files under ``source`` as a stream, oldest file first; with
+    ``None``, all files that have arrived make one micro-batch."""
+    reader = spark.readStream.schema(PAYLOAD_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source).select(*PAYLOAD_COLUMNS)
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, name: str,
+def _start(stream: DataFrame, value_schema, handler, checkpoint: str, name: str,
            available_now: bool = True) -> StreamingQuery:
-    """Run ``handler`` on each micro-batch, cached while it is handled.
+    """Run ``handler`` on each micro-batch's entries, parsed once.
 
     By default the query processes what has arrived and stops (an
     incremental run per schedule); with ``available_now=False`` it keeps
     polling for new files.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
-        cached = batch.persist()
+        entries = payload_entries(batch, value_schema).persist()
         try:
-            handler(cached, batch_id)
+            handler(entries, batch_id)
         finally:
-            cached.unpersist()
+            entries.unpersist()
 
     writer = (stream.writeStream.queryName(name)
               .option("checkpointLocation", checkpoint).foreachBatch(run))
@@ -84,14 +108,8 @@ def _start(stream: DataFrame, handler, checkpoint: str, name: str,
     return writer.start()
 
 
-def _copies(entries: DataFrame, fields) -> DataFrame:
-    return entries.select(
-        "station_id", "ts", *fields, "payload_id", *_ORDER_COLS,
-        F.date_format("ts", "yyyy-MM-dd").alias("day"))
-
-
-def _order() -> Column:
-    return F.struct(*_ORDER_COLS)
+def _utc_day() -> Column:
+    return local_date("ts", "UTC")
 
 
 def hour_deadline(grace_hours: int = 2) -> Column:
@@ -109,30 +127,41 @@ def counted(entries: DataFrame, deadline: Column) -> DataFrame:
     return entries.where(F.col("fetched_at") < deadline)
 
 
-# Ingestion: latest copy wins ------------------------------------------------
-
-
-def merge_readings(entries: DataFrame, table: str) -> DataFrame:
-    """Upsert reading entries into the stored readings table (latest wins).
+def _add_unseen(entries: DataFrame, fields, day: Column, path: str, batch_id: int) -> DataFrame:
+    """Store the readings that no earlier batch had, each with its first copy.
 
-    The table keeps each row's fetch order next to the ten metrics so later
-    merges can compare copies; :func:`read_readings` shows the public columns.
+    Returns all stored readings of the days that ``entries`` touch; the new
+    ones carry this ``batch_id``. Only the list of days, bounded by the
+    calendar, comes to the driver.
     """
-    return upsert(_copies(entries, METRIC_FIELDS), table, ["station_id", "ts"], _order(),
-                  ["day"], keep="latest")
+    spark = entries.sparkSession
+    columns = f"station_id bigint, ts timestamp, {_doubles(fields)}, payload_id bigint"
+    first = keep_first(entries, fields).withColumn("day", day)
+    days = [r.day for r in entries.select(day.alias("day")).distinct().collect()]
+    seen = read_batches(spark, path, columns, days).where(F.col("batch") < batch_id)
+    write_batch(first.join(seen, ["station_id", "ts"], "left_anti"), path, batch_id)
+    return read_batches(spark, path, columns, days)
 
 
-def read_readings(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(
-        F.col("station_id").cast("bigint"), "ts", *METRIC_FIELDS, "payload_id")
+# Ingestion: latest copy wins ------------------------------------------------
 
 
 def start_reading_ingest(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Continuously merge arriving reading payloads into the readings table."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_readings(payload_entries(batch, READING_VALUE), table)
+    """Continuously merge arriving reading payloads into the readings table.
+
+    The table keeps each batch's latest copies with their fetch order;
+    :func:`read_readings` shows the latest of all.
+    """
+    def handle(entries: DataFrame, batch_id: int) -> None:
+        latest = latest_with_copy_order(entries, METRIC_FIELDS)
+        write_batch(latest.withColumn("day", _utc_day()), table, batch_id)
 
-    return _start(stream, handle, checkpoint, "reading_ingest")
+    return _start(stream, READING_VALUE, handle, checkpoint, "reading_ingest")
+
+
+def read_readings(spark: SparkSession, table: str) -> DataFrame:
+    copies = read_batches(spark, table, _READINGS)
+    return latest_with_copy_order(copies, METRIC_FIELDS).select(*READINGS_COLUMNS)
 
 
 # Live hourly conditions: first counted copy wins ----------------------------
@@ -143,48 +172,46 @@ def start_hourly_summary(stream: DataFrame, out: str, checkpoint: str, grace_hou
     """Hourly conditions updated while each hour is open.
 
     Tables under ``out``: ``copies`` (first counted copy per station and
-    instant), ``hourly`` (one row per station and hour, replaced whenever a
-    batch adds readings to that hour) and ``latest`` (each station's newest
-    hour, never replaced by an older one). With ``snapshot_json`` the
-    latest rows are also published as one JSON object per station.
+    instant) and ``hourly`` (a row per station and hour from every batch that
+    added readings to that hour; the last one counts). With ``snapshot_json``
+    each station's newest hour is also published as one JSON object, whenever
+    a batch changes it.
     """
-    copies_path, hourly_path, latest_path = f"{out}/copies", f"{out}/hourly", f"{out}/latest"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        entries = counted(payload_entries(batch, READING_VALUE), hour_deadline(grace_hours))
-        touched_hours = entries.select("station_id", hour_start("ts").alias("hour"),
-                                       F.date_format("ts", "yyyy-MM-dd").alias("day")).distinct()
-        fresh = _copies(entries, METRIC_FIELDS)
-        upsert(fresh, copies_path, ["station_id", "ts"], _order(), ["day"],
-               keep="first")
-        days = F.broadcast(touched_hours.select("station_id", "day").distinct())
-        stored = read_if_exists(batch.sparkSession, copies_path, fresh.schema)
-        if stored is None:
-            return
-        rows = (stored.join(days, ["station_id", "day"], "left_semi")
-                .withColumn("hour", hour_start("ts"))
-                .join(touched_hours.select("station_id", "hour"), ["station_id", "hour"], "left_semi"))
-        hours = conditions(hourly_rollup(rows)).select(
-            *HOURLY_COLUMNS, F.date_format("hour", "yyyy-MM-dd").alias("day"),
-            F.lit(batch_id).cast("bigint").alias("batch"))
-        upsert(hours, hourly_path, ["station_id", "timestamp"], F.col("batch"),
-               ["day"], keep="latest")
-        newest = upsert(hours.drop("day"), latest_path, ["station_id"],
-                        F.struct("timestamp", "batch"), [], keep="latest")
+    hourly_path = f"{out}/hourly"
+
+    def handle(entries: DataFrame, batch_id: int) -> None:
+        stored = _add_unseen(counted(entries, hour_deadline(grace_hours)), METRIC_FIELDS, _utc_day(),
+                             f"{out}/copies", batch_id).withColumn("hour", hour_start("ts"))
+        touched = stored.where(F.col("batch") == batch_id).select("station_id", "hour").distinct()
+        hours = conditions(hourly_rollup(stored.join(touched, ["station_id", "hour"], "left_semi")))
+        write_batch(hours.select(*HOURLY_COLUMNS, F.to_date("hour").alias("day")), hourly_path, batch_id)
         if snapshot_json:
-            write_station_snapshot(newest, snapshot_json, HOURLY_COLUMNS[1:])
+            write_station_snapshot(_changed_snapshots(entries.sparkSession, hourly_path, batch_id),
+                                   snapshot_json, HOURLY_COLUMNS[1:])
 
-    return _start(stream, handle, checkpoint, "hourly_summary")
+    return _start(stream, READING_VALUE, handle, checkpoint, "hourly_summary")
+
+
+def _changed_snapshots(spark: SparkSession, hourly_path: str, batch_id: int) -> DataFrame:
+    """The newest hour of each station for which this batch wrote that hour.
+
+    An hour newer than the batch's own lies on one of its days or later, so
+    older days are not read.
+    """
+    hours = read_batches(spark, hourly_path, _HOURS)
+    first_day = hours.where(F.col("batch") == batch_id).agg(F.min("day")).first()[0]
+    recent = hours.where(F.col("day") >= F.lit(first_day))
+    return newest(recent, ["station_id"], "timestamp", "batch").where(F.col("batch") == batch_id)
 
 
 def read_hourly_summary(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/hourly").select(
-        F.col("station_id").cast("bigint"), *HOURLY_COLUMNS[1:])
+    hours = read_batches(spark, f"{out}/hourly", _HOURS)
+    return newest(hours, ["station_id", "timestamp"], "batch").select(*HOURLY_COLUMNS)
 
 
 def read_latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/latest").select(
-        F.col("station_id").cast("bigint"), *HOURLY_COLUMNS[1:])
+    hours = read_batches(spark, f"{out}/hourly", _HOURS)
+    return newest(hours, ["station_id"], "timestamp", "batch").select(*HOURLY_COLUMNS)
 
 
 # Running daily statistics ----------------------------------------------------
@@ -194,42 +221,27 @@ def start_daily_station_stats(stream: DataFrame, out: str, checkpoint: str,
                               zone: str = DEFAULT_ZONE, grace_hours: int = 2) -> StreamingQuery:
     """Per station and local day: readings, temperature range and mean,
     rainfall in inches; rows updated while the day is open."""
-    copies_path, stats_path = f"{out}/copies", f"{out}/daily"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        entries = counted(payload_entries(batch, READING_VALUE), local_day_deadline(zone, grace_hours))
-        fresh = _copies(entries, ("temperature_c", "rainfall_in"))
-        upsert(fresh, copies_path, ["station_id", "ts"], _order(), ["day"],
-               keep="first")
-        stored = read_if_exists(batch.sparkSession, copies_path, fresh.schema)
-        if stored is None:
-            return
-        touched = entries.select("station_id", local_date("ts", zone).alias("local_date")).distinct()
-        # A local day spans two UTC days; read both partitions.
-        days = touched.select("station_id", F.explode(F.array(
-            F.date_format("local_date", "yyyy-MM-dd"),
-            F.date_format(F.date_add("local_date", 1), "yyyy-MM-dd"))).alias("day")).distinct()
-        rows = (stored.join(F.broadcast(days), ["station_id", "day"], "left_semi")
-                .withColumn("local_date", local_date("ts", zone))
-                .join(touched, ["station_id", "local_date"], "left_semi"))
-        stats = rows.groupBy("station_id", "local_date").agg(
+    def handle(entries: DataFrame, batch_id: int) -> None:
+        stored = _add_unseen(counted(entries, local_day_deadline(zone, grace_hours)),
+                             ("temperature_c", "rainfall_in"), local_date("ts", zone),
+                             f"{out}/copies", batch_id)
+        touched = stored.where(F.col("batch") == batch_id).select("station_id", "day").distinct()
+        stats = stored.join(touched, ["station_id", "day"], "left_semi").groupBy("station_id", "day").agg(
             F.count(F.lit(1)).alias("readings"),
             F.min("temperature_c").alias("temp_min_c"),
             F.max("temperature_c").alias("temp_max_c"),
             F.avg("temperature_c").alias("temp_avg_c"),
             tips_to_inches(F.coalesce(F.sum("rainfall_in"), F.lit(0.0))).alias("rainfall_in"),
-        ).withColumn("batch", F.lit(batch_id).cast("bigint")) \
-            .withColumn("month", F.date_format("local_date", "yyyy-MM"))
-        upsert(stats, stats_path, ["station_id", "local_date"], F.col("batch"),
-               ["month"], keep="latest")
+        )
+        write_batch(stats, f"{out}/daily", batch_id)
 
-    return _start(stream, handle, checkpoint, "daily_station_stats")
+    return _start(stream, READING_VALUE, handle, checkpoint, "daily_station_stats")
 
 
 def read_daily_station_stats(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/daily").select(
-        F.col("station_id").cast("bigint"), "local_date", "readings", "temp_min_c", "temp_max_c",
-        "temp_avg_c", "rainfall_in")
+    days = newest(read_batches(spark, f"{out}/daily", _DAYS), ["station_id", "day"], "batch")
+    return days.select("station_id", F.col("day").alias("local_date"), "readings", "temp_min_c",
+                       "temp_max_c", "temp_avg_c", "rainfall_in")
 
 
 # Rain events -----------------------------------------------------------------
@@ -237,69 +249,43 @@ def read_daily_station_stats(spark: SparkSession, out: str) -> DataFrame:
 
 def start_rain_events(stream: DataFrame, out: str, checkpoint: str, dry_hours: int = 6,
                       grace_hours: int = 2) -> StreamingQuery:
-    """Rain events (wet readings less than ``dry_hours`` apart) per station.
-
-    Each batch recomputes, per touched station, only the span its new
-    readings can affect: from the earliest stored event that ends within
-    ``dry_hours`` of a new reading to the latest that starts within it.
-    Events of that span are replaced; all others are final. An event counts
-    as closed once no counted reading can still extend it; the ``closed``
-    column says so.
+    """Rain events (wet readings less than ``dry_hours`` apart) per station,
+    each emitted once, when no counted reading can extend it any more.
+
+    ``events`` holds what was emitted. Events still open are the only state
+    besides the readings seen: each batch joins its new wet readings to those
+    of the batch before and stores the ones that stay open as ``open/batch=N``.
+    That folder is written last, so it also marks the batch's events complete.
     """
-    copies_path, events_path = f"{out}/copies", f"{out}/events"
     gap = F.expr(f"INTERVAL {dry_hours} HOURS")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        entries = counted(payload_entries(batch, READING_VALUE), hour_deadline(grace_hours))
-        fresh = _copies(entries, ("rainfall_in",))
-        upsert(fresh, copies_path, ["station_id", "ts"], _order(), ["day"],
-               keep="first")
-        stored = read_if_exists(spark, copies_path, fresh.schema)
-        if stored is None:
-            return
-        span = entries.groupBy("station_id").agg(
-            (F.min("ts") - gap).alias("lo"), (F.max("ts") + gap).alias("hi"),
-            F.max("fetched_at").alias("seen"))
-        old = read_if_exists(spark, events_path)
-        if old is not None:
-            old = old.select(F.col("station_id").cast("bigint"), "event_start", "event_end",
-                             "wet_readings", "total_in", "peak_in", "closed")
-            hit = (old.join(F.broadcast(span), "station_id")
-                   .where((F.col("event_end") >= F.col("lo")) & (F.col("event_start") <= F.col("hi"))))
-            reach = hit.groupBy("station_id").agg(F.min("event_start").alias("s"),
-                                                  F.max("event_end").alias("e"))
-            span = (span.join(reach, "station_id", "left")
-                    .select("station_id", F.least("lo", F.coalesce("s", "lo")).alias("lo"),
-                            F.greatest("hi", F.coalesce("e", "hi")).alias("hi"), "seen"))
-        wet = (stored.join(F.broadcast(span), "station_id")
-               .where((F.col("ts") >= F.col("lo")) & (F.col("ts") <= F.col("hi"))
-                      & (F.col("rainfall_in") > 0))
-               .select("station_id", "ts", "rainfall_in"))
-        fresh = rain_events(wet, dry_hours).join(F.broadcast(span.select("station_id", "seen")),
-                                                 "station_id")
-        deadline = F.date_trunc("hour", F.col("event_end") + gap) + \
-            F.expr(f"INTERVAL {1 + grace_hours} HOURS")
-        fresh = fresh.withColumn("closed", F.col("seen") >= deadline).drop("seen")
-        if old is not None:
-            kept = old.join(F.broadcast(span), "station_id", "left").where(
-                F.col("lo").isNull() | (F.col("event_end") < F.col("lo"))
-                | (F.col("event_start") > F.col("hi"))
-            ).select(*fresh.columns)
-            touched_stations = span.select("station_id")
-            kept = kept.join(F.broadcast(touched_stations), "station_id", "left_semi")
-            rows = kept.unionByName(fresh)
-        else:
-            rows = fresh
-        replace_partitions(rows, events_path, ["station_id"])
-
-    return _start(stream, handle, checkpoint, "rain_events")
+    def handle(entries: DataFrame, batch_id: int) -> None:
+        spark = entries.sparkSession
+        stored = _add_unseen(counted(entries, hour_deadline(grace_hours)), ("rainfall_in",), _utc_day(),
+                             f"{out}/copies", batch_id)
+        events = rain_events(stored.where(F.col("batch") == batch_id), dry_hours)
+        if batch_id > 0:
+            before = spark.read.schema(_EVENTS).parquet(f"{out}/open/batch={batch_id - 1}")
+            events = merge_events(events.unionByName(before), dry_hours)
+        final_at = F.date_trunc("hour", F.col("event_end") + gap) + F.expr(f"INTERVAL {1 + grace_hours} HOURS")
+        clock = entries.agg(F.max(F.unix_micros("fetched_at"))).first()[0]
+        closed = F.coalesce(F.unix_micros(final_at) <= F.lit(clock), F.lit(False))
+        events = session.stored(events.withColumn("closed", closed))
+        write_batch(events.where("closed").drop("closed").withColumn("day", F.to_date("event_start")),
+                    f"{out}/events", batch_id)
+        events.where("NOT closed").drop("closed").write.mode("overwrite").parquet(f"{out}/open/batch={batch_id}")
+
+    return _start(stream, READING_VALUE, handle, checkpoint, "rain_events")
 
 
 def read_rain_events(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/events").select(
-        F.col("station_id").cast("bigint"), "event_start", "event_end", "wet_readings",
-        F.col("total_in"))
+    """All emitted events and those still open."""
+    last = last_version(spark, f"{out}/open")
+    events = read_batches(spark, f"{out}/events", _EVENTS)
+    if last is not None:
+        still_open = spark.read.schema(_EVENTS).parquet(f"{out}/open/batch={last}")
+        events = events.where(F.col("batch") <= last).drop("day", "batch").unionByName(still_open)
+    return events.select("station_id", "event_start", "event_end", "wet_readings", "total_in")
 
 
 # Yearly reports refreshed from arriving observations -------------------------
@@ -309,32 +295,37 @@ def start_daily_refresh(stream: DataFrame, archive: DataFrame, out: str, checkpo
                         as_of: str = DEFAULT_AS_OF, zone: str = DEFAULT_ZONE) -> StreamingQuery:
     """Keep both yearly reports current as observation payloads arrive.
 
-    Observations are stored idempotently (latest copy wins). Each batch
-    recomputes and republishes the reports of the stations it touched only;
-    stations with history alone are published once when the job first starts.
+    The archive is reduced to its calendar days once, when the job first
+    starts, and every station's report is published from it. Each batch then
+    recomputes and republishes the reports of the stations it touched only.
     """
-    obs_path, reports = f"{out}/observations", f"{out}/reports"
+    history_path, reports = f"{out}/history", f"{out}/reports"
     spark = stream.sparkSession
-    if not path_exists(spark, f"{reports}/temperature_summary"):
-        empty = spark.createDataFrame([], "station_id bigint, ts timestamp, temperature double, "
-                                          "rainfall double")
-        publish_yearly_reports(yearly_report(archive, empty, as_of, zone), reports)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        entries = payload_entries(batch, OBSERVATION_VALUE)
-        upsert(_copies(entries, ("temperature", "rainfall")), obs_path, ["station_id", "ts"],
-               _order(), ["day"], keep="latest")
-        touched = F.broadcast(batch.select("station_id").distinct())
-        obs = batch.sparkSession.read.parquet(obs_path).select(
-            F.col("station_id").cast("bigint"), "ts", "temperature", "rainfall"
-        ).join(touched, "station_id", "left_semi")
-        report = yearly_report(archive.join(touched, "station_id", "left_semi"), obs, as_of, zone)
+    history = calendar_day_history(archive, zone)
+    columns = history.schema
+    # Written last, the stored history marks the first publication complete.
+    if not path_exists(spark, f"{history_path}/_SUCCESS"):
+        history = session.stored(history)
+        nothing_yet = spark.createDataFrame([], _OBSERVATIONS)
+        publish_yearly_reports(yearly_report_from_history(history, nothing_yet, as_of, zone), reports)
+        history.write.mode("overwrite").parquet(history_path)
+    _, year_start, _ = reporting_year(as_of, zone)
+
+    def handle(entries: DataFrame, batch_id: int) -> None:
+        spark = entries.sparkSession
+        latest = latest_with_copy_order(entries, ("temperature", "rainfall"))
+        write_batch(latest.withColumn("day", _utc_day()), f"{out}/observations", batch_id)
+        touched = entries.select("station_id").distinct()
+        this_year = (read_batches(spark, f"{out}/observations", _OBSERVATIONS)
+                     .where(F.col("day") >= F.lit(year_start.date()))
+                     .join(touched, "station_id", "left_semi"))
+        past = spark.read.schema(columns).parquet(history_path).join(touched, "station_id", "left_semi")
+        report = yearly_report_from_history(
+            past, latest_with_copy_order(this_year, ("temperature", "rainfall")), as_of, zone)
         publish_yearly_reports(report, reports)
 
-    return _start(stream, handle, checkpoint, "daily_refresh")
+    return _start(stream, OBSERVATION_VALUE, handle, checkpoint, "daily_refresh")
 
 
 def read_daily_refresh(spark: SparkSession, out: str) -> DataFrame:
-    from meteoframe.plans.yearly import read_yearly_reports
-
     return read_yearly_reports(spark, f"{out}/reports")

@@ -1,91 +1,61 @@
-"""Idempotent upserts into partitioned Parquet tables.
+"""Append-only tables that streams keep their state and results in.
 
-Streams keep their state in ordinary partitioned Parquet tables: each
-micro-batch rewrites only the partitions it touches, and within a key the
-row with the greatest (or smallest) ordering value wins. Running the same
-batch twice therefore changes nothing, and a restarted stream converges to
-the same tables as an uninterrupted one.
+Each micro-batch adds its rows under ``day=<date>/batch=<its id>`` and never
+rewrites what an earlier batch stored, so a job killed at any point loses
+nothing: the batch is replayed from the stream's checkpoint and replaces only
+its own folders with the same rows. A table belongs to one checkpoint, because
+batch ids start again at 0 with a new one.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from meteoframe.session import checkpoint_root
+_PARTITIONS = "day date, batch bigint"
 
 
-def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The table at ``path``, or None before its first write. With a schema,
-    partition columns keep their declared types instead of inferred ones."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    try:
-        df = reader.parquet(path)
-        df.schema
-        return df
-    except AnalysisException:
-        return None
+def _on_file_system(spark: SparkSession, path: str):
+    """``path`` and its Hadoop file system (any URI scheme)."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its Hadoop file system (any URI scheme)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, fs = _on_file_system(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
-def winners(rows: DataFrame, key: list[str], order, keep: str = "latest") -> DataFrame:
-    """One row per key: the one with the greatest ``order`` (``keep="latest"``)
-    or the smallest (``keep="first"``)."""
+def last_version(spark: SparkSession, path: str) -> int | None:
+    """The greatest N for which ``path/batch=N`` was written to its end."""
+    pattern, fs = _on_file_system(spark, f"{path}/batch=*/_SUCCESS")
+    found = [re.search(r"batch=(\d+)/_SUCCESS$", str(s.getPath())) for s in fs.globStatus(pattern) or []]
+    return max((int(m.group(1)) for m in found), default=None)
+
+
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Add ``rows``, which carry their ``day``, as the micro-batch ``batch_id``."""
+    (
+        rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day", "batch").parquet(path)
+    )
+
+
+def read_batches(spark: SparkSession, path: str, columns: str, days: list | None = None) -> DataFrame:
+    """The rows of all batches with their ``day`` and ``batch``; of ``days``
+    only, if given, without listing the folders of any other day."""
+    wanted = [path] if days is None else [f"{path}/day={d}" for d in days]
+    found = [p for p in wanted if path_exists(spark, p)]
+    schema = f"{columns}, {_PARTITIONS}"
+    if not found:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*found)
+
+
+def newest(rows: DataFrame, key: list[str], *order: str) -> DataFrame:
+    """One row per key: the one that is greatest in ``order``."""
     others = [c for c in rows.columns if c not in key]
-    pick = F.max_by if keep == "latest" else F.min_by
-    return rows.groupBy(*key).agg(pick(F.struct(*others), order).alias("_w")).select(
-        *key, *[F.col("_w").getField(c).alias(c) for c in others])
-
-
-def upsert(new: DataFrame, path: str, key: list[str], order, partition_cols: list[str],
-           keep: str = "latest") -> DataFrame:
-    """Merge ``new`` into the table at ``path``; returns the rows of the
-    rewritten partitions (materialized, so callers may read them freely).
-
-    Only partitions that ``new`` touches are read and rewritten; the
-    touched-partition list is one row per partition value (days or months,
-    not rows), so broadcasting it is bounded by the table's partition count.
-    With no partition columns the whole table is merged and rewritten, which
-    suits only tables bounded by the number of keys (e.g. stations).
-    """
-    spark = new.sparkSession
-    existing = read_if_exists(spark, path, new.schema)
-    if existing is not None:
-        old = existing.select(*new.columns)
-        if partition_cols:
-            touched = F.broadcast(new.select(*partition_cols).distinct())
-            old = old.join(touched, partition_cols, "left_semi")
-        candidates = old.unionByName(new)
-    else:
-        candidates = new
-    merged = winners(candidates, key, order, keep).select(*new.columns)
-    # The merge reads partitions it is about to overwrite; a reliable
-    # checkpoint materializes it first.
-    checkpoint_root(spark)
-    merged = merged.checkpoint(eager=True)
-    _overwrite(merged, path, partition_cols)
-    return merged
-
-
-def _overwrite(rows: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replace the partitions present in ``rows``, or the whole table when it
-    has no partition columns (small tables such as one row per station)."""
-    writer = rows.write.mode("overwrite")
-    if partition_cols:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols)
-    writer.parquet(path)
-
-
-def replace_partitions(rows: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Overwrite exactly the partitions present in ``rows``."""
-    checkpoint_root(rows.sparkSession)
-    rows = rows.checkpoint(eager=True)
-    _overwrite(rows, path, partition_cols)
+    return rows.groupBy(*key).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("w")).select(*key, "w.*")
