@@ -25,12 +25,11 @@ def _minutes_between(later: str, earlier: str):
     return (F.unix_micros(later) - F.unix_micros(earlier)) / _MINUTE_US
 
 
-def stuck_sensor_runs(readings_df: DataFrame, min_readings: int = 8) -> DataFrame:
-    """Maximal runs of consecutive non-null temperatures with one value.
+def same_value_runs(readings_df: DataFrame) -> DataFrame:
+    """Readings with a temperature and the start of their run of one value.
 
     A run starts where the value differs from the previous reading's; the
-    run start is carried forward to every reading of the run, and runs are
-    then a keyed aggregate on (station, run_start).
+    start is carried forward to every reading of the run.
     """
     temps = readings_df.where(F.col("temperature_c").isNotNull()).select(
         "station_id", "ts", "temperature_c")
@@ -38,9 +37,14 @@ def stuck_sensor_runs(readings_df: DataFrame, min_readings: int = 8) -> DataFram
     starts = paired.withColumn(
         "start", F.when(F.col("prev_ts").isNull()
                         | (F.col("prev_temperature_c") != F.col("temperature_c")), F.col("ts")))
-    runs = carry_forward(starts, "start", "run_start")
+    return carry_forward(starts, "start", "run_start")
+
+
+def stuck_sensor_runs(readings_df: DataFrame, min_readings: int = 8) -> DataFrame:
+    """Maximal runs of consecutive non-null temperatures with one value, a
+    keyed aggregate on (station, run_start)."""
     return (
-        runs.groupBy("station_id", "run_start")
+        same_value_runs(readings_df).groupBy("station_id", "run_start")
         .agg(F.max("ts").alias("run_end"), F.count(F.lit(1)).alias("readings"),
              F.first("temperature_c").alias("temperature_c"))
         .where(F.col("readings") >= min_readings)
@@ -48,6 +52,13 @@ def stuck_sensor_runs(readings_df: DataFrame, min_readings: int = 8) -> DataFram
     )
 
 
+def stuck_sensor_readings(readings_df: DataFrame, min_readings: int = 8) -> DataFrame:
+    """station_id, ts of every reading in a run of :func:`stuck_sensor_runs`."""
+    runs = session.stored(same_value_runs(readings_df).select("station_id", "ts", "run_start"))
+    long = runs.groupBy("station_id", "run_start").count().where(F.col("count") >= min_readings)
+    return runs.join(long, ["station_id", "run_start"], "left_semi").select("station_id", "ts")
+
+
 def temperature_spikes(readings_df: DataFrame, max_minutes: float = 30.0,
                        min_jump_c: float = 10.0) -> DataFrame:
     temps = readings_df.where(F.col("temperature_c").isNotNull()).select(

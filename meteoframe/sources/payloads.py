@@ -35,6 +35,13 @@ def payload_entries(payloads: DataFrame, value_schema: T.StructType) -> DataFram
     one column per field of ``value_schema``. Empty bodies give no rows and
     fields outside the schema are dropped by the parser.
     """
+    return raw_entries(payloads, value_schema).select(
+        *_META, "pos", "key", "ts", *[F.col("v").getField(f.name).alias(f.name) for f in value_schema.fields])
+
+
+def raw_entries(payloads: DataFrame, value_schema: T.DataType) -> DataFrame:
+    """:func:`payload_entries` with the entry left whole, in ``v``. Parsed as a
+    map, it tells a field that is null from one that is absent."""
     exploded = payloads.select(
         *[F.col(c) for c in _META],
         F.posexplode(body_map(value_schema)).alias("pos", "key", "v"),
@@ -47,7 +54,7 @@ def payload_entries(payloads: DataFrame, value_schema: T.StructType) -> DataFram
         # copy it would erase a good one.
         F.when(F.col("v").isNull(), F.raise_error(F.concat(F.lit("null entry in payload body: "), F.col("key"))))
          .otherwise(parse_instant_strict("key", "instant key")).alias("ts"),
-        *[F.col("v").getField(f.name).alias(f.name) for f in value_schema.fields],
+        "v",
     )
 
 

@@ -1,6 +1,6 @@
 """Loading the stored feed tables from a folder of Parquet files.
 
-A deployment keeps four tables side by side: ``stations``,
+A deployment keeps its tables side by side: ``stations``, ``station_changes``,
 ``reading_payloads``, ``observation_payloads`` and ``archive_rows``, each as
 ``<root>/<name>.parquet``. Station ids are cast to ``bigint`` so that feeds
 written with other integer widths join cleanly.
@@ -41,6 +41,11 @@ def stations(spark: SparkSession, root: str) -> DataFrame:
     return _load(spark, root, "stations", _STATION_COLUMNS)
 
 
+def station_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The log of sensor swaps, firmware updates and retirements."""
+    return _load(spark, root, "station_changes", ("change_id", "station_id", "changed_at", "kind", "metric"))
+
+
 def reading_payloads(spark: SparkSession, root: str) -> DataFrame:
     return _load(spark, root, "reading_payloads", PAYLOAD_COLUMNS)
 
