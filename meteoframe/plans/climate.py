@@ -29,6 +29,12 @@ def _ytd(value: str) -> Column:
     return F.sum(value).over(w)
 
 
+def _exact(value: Column) -> Column:
+    """A mean or difference without the last digits' noise, to compare with a
+    threshold: they depend on the order in which values were added."""
+    return F.round(value, 9)
+
+
 def _rain_inches(col: str) -> Column:
     """0.1 × the sum of non-null gauge tips; 0 when there are none."""
     return tips_to_inches(F.coalesce(F.sum(col), F.lit(0.0)))
@@ -153,7 +159,7 @@ def chill_hours(readings_df: DataFrame, zone: str = DEFAULT_ZONE, low_c: float =
     return (
         hours.groupBy("station_id", local_date("hour", zone).alias("local_date"))
         .agg(F.count(F.lit(1)).alias("hours"),
-             F.count(F.when(F.col("mean_c").between(low_c, high_c), 1)).alias("chill_hours"))
+             F.count(F.when(_exact(F.col("mean_c")).between(low_c, high_c), 1)).alias("chill_hours"))
     )
 
 
@@ -306,7 +312,7 @@ def pressure_tendency(readings_df: DataFrame, rise_hpa: float = 1.6) -> DataFram
     earlier = hours.select("station_id", (F.col("hour") + F.expr("INTERVAL 3 HOURS")).alias("hour"),
                            F.col("pressure_hpa").alias("earlier"))
     change = F.col("pressure_hpa") - F.col("earlier")
-    tendency = (F.when(change > rise_hpa, "rising").when(change < -rise_hpa, "falling")
+    tendency = (F.when(_exact(change) > rise_hpa, "rising").when(_exact(change) < -rise_hpa, "falling")
                 .when(change.isNotNull(), "steady"))
     return hours.join(earlier, ["station_id", "hour"], "left").select(
         "station_id", "hour", "pressure_hpa", change.alias("change_3h_hpa"),
@@ -393,7 +399,7 @@ def hourly_wind_chill(readings_df: DataFrame, max_f: float = 50.0, min_mph: floa
     v16 = F.pow(F.col("v_mph"), 0.16)
     chill = 35.74 + 0.6215 * F.col("t_f") - 35.75 * v16 + 0.4275 * F.col("t_f") * v16
     return (
-        hours.where((F.col("t_f") <= max_f) & (F.col("v_mph") >= min_mph))
+        hours.where((_exact(F.col("t_f")) <= max_f) & (_exact(F.col("v_mph")) >= min_mph))
         .select("station_id", "hour", "t_f", "v_mph", chill.alias("wind_chill_f"))
     )
 
