@@ -16,8 +16,7 @@ from meteoframe import session
 from meteoframe.plans import quality
 from meteoframe.schemas import METRIC_FIELDS
 from meteoframe.sources import tables
-from meteoframe.sources.archive import typed_archive
-from meteoframe.sources.payloads import observations, readings
+from meteoframe.sources.payloads import readings
 
 ZONE, UTC = ZoneInfo("America/New_York"), ZoneInfo("UTC")
 INSTANT = ["station_id", "ts"]
@@ -197,15 +196,14 @@ def test_names_that_differ_in_case_or_spacing_share_a_key(spark):
     assert {(r.payloads, r.first_fetch) for r in got} == {(0, None)}
 
 
-def test_archive_against_feed(spark, root, plain):
-    hi = bf.archive(root).groupby(INSTANT, as_index=False).agg(
-        archive_rows=("ts", "size"), archive_temp_c=("temperature", "mean"), archive_rain=("rainfall", lambda v: v.sum(min_count=1)))
-    m = hi.merge(plain["ob"], on=INSTANT).rename(columns={"temperature": "feed_temp_c", "rainfall": "feed_rain"})
-    m = m.assign(diff_c=m.feed_temp_c - m.archive_temp_c).drop(columns="payload_id")
-    got = quality.archive_feed_reconciliation(typed_archive(tables.archive_rows(spark, root)),
-                                              observations(tables.observation_payloads(spark, root))).toPandas()
-    assert len(m) and set(got.columns) == set(m.columns)
-    assert_frames_match(got, m, INSTANT)
+def test_archive_against_feed(spark):
+    t, schema = datetime(2024, 1, 1), "station_id long, ts timestamp, temperature double, rainfall double"
+    hour = timedelta(hours=1)
+    archive = spark.createDataFrame([(1, t, 2.0, 1.0), (1, t, 4.0, 1.0), (1, t, None, None),  # logged three times
+                                     (1, t + hour, None, None), (1, t + 2 * hour, 5.0, 1.0), (2, t, 5.0, 1.0)], schema)
+    feed = spark.createDataFrame([(1, t, 3.5, None), (1, t + hour, 1.0, 2.0), (1, t + 3 * hour, 1.0, 2.0)], schema)
+    got = quality.archive_feed_reconciliation(archive, feed).orderBy("ts").collect()
+    assert [tuple(r) for r in got] == [(1, t, 3, 3.0, 3.5, 0.5, 2.0, None), (1, t + hour, 1, None, 1.0, None, None, 2.0)]
 
 
 def test_feeds_against_each_other(spark, root, plain):
