@@ -136,7 +136,8 @@ def shard_links(fps: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
         root, rest = rest[0], rest[1:]
         reach = [root]
         while reach and len(rest):
-            near = np.bitwise_count(rest ^ reach.pop()) <= max_bits
+            # Of signed numbers bitwise_count would take the absolute value.
+            near = np.bitwise_count((rest ^ reach.pop()).view("<u8")) <= max_bits
             if near.any():
                 found = rest[near]
                 rest = rest[~near]
