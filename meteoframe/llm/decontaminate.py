@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoframe.llm.texts import documents, id_and_text, map_batches
+from meteoframe.llm.texts import documents, keyed_rows, keyed_texts, map_batches
 
 #: Edits allowed for each character of an item.
 ERROR_RATE = 0.05
@@ -104,15 +104,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERRO
     each searched in one pass over the documents, which are not shuffled. Null
     and very short items match nothing.
     """
+    return _found(docs, benchmark, error_rate, id_col, text_col).drop("key")
+
+
+def _found(docs: DataFrame, benchmark: DataFrame, error_rate: float, id_col: str, text_col: str) -> DataFrame:
+    """``contaminated`` with the ``key`` of the row that holds the item."""
     def search(items):
         def make():
             block = ItemSearch(items, error_rate)
 
-            def work(ids, texts):
-                rows = [(i, *hit) for i, text in zip(ids, texts) for hit in block.find(normal(text))]
-                return zip(*rows) if rows else ([],) * 4
+            def work(ids, keys, texts):
+                rows = [(i, key, *hit) for i, key, text in zip(ids, keys, texts) for hit in block.find(normal(text))]
+                return zip(*rows) if rows else ([],) * 5
             return work
-        return map_batches(id_and_text(docs, id_col, text_col), make, "doc_id bigint, item_id bigint, edits int, end_char bigint")
+        return map_batches(keyed_texts(docs, id_col, text_col), make, "doc_id bigint, key bigint, item_id bigint, edits int, end_char bigint")
 
     found = [search(items) for items in _blocks(benchmark)] or [search([])]
     out = found[0]
@@ -122,10 +127,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERRO
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item. A row without an id
-    stays."""
-    leaks = contaminated(docs, benchmark, error_rate, id_col, text_col).select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(leaks, id_col, "left_anti").select(docs.columns)
+    """The rows of ``docs`` that hold no benchmark item. Rows without an id or
+    that repeat one are judged one by one."""
+    leaks = _found(docs, benchmark, error_rate, id_col, text_col).select(F.struct("doc_id", "key").alias("at")).distinct()
+    return keyed_rows(docs, id_col, text_col).join(leaks, "at", "left_anti").select("row.*")
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoframe.llm.components import components
-from meteoframe.llm.texts import documents, id_and_text, map_batches
+from meteoframe.llm.texts import documents, id_and_text, keyed_rows, keyed_texts, map_batches
 from meteoframe.session import stored
 
 SHINGLE = 4
@@ -57,13 +57,19 @@ def fingerprint(text: str, shingle: int = SHINGLE) -> int:
     return int(np.packbits(2 * counts > len(ends), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = SHINGLE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows (doc_id, fp) with fp as a signed bigint, one for each input row."""
+def _fingerprinted(shingle: int):
+    """Replaces the last column, the texts, by their fingerprints."""
     def make():
-        def work(ids, texts):
-            return ids, np.array([fingerprint(t, shingle) for t in texts], "<u8").view("<i8")
+        def work(*columns):
+            *kept, texts = columns
+            return *kept, np.array([fingerprint(t, shingle) for t in texts], "<u8").view("<i8")
         return work
-    return map_batches(id_and_text(docs, id_col, text_col), make, "doc_id bigint, fp bigint")
+    return make
+
+
+def fingerprints(docs: DataFrame, shingle: int = SHINGLE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Rows (doc_id, fp) with fp as a signed bigint, one for each input row."""
+    return map_batches(id_and_text(docs, id_col, text_col), _fingerprinted(shingle), "doc_id bigint, fp bigint")
 
 
 @cache
@@ -173,6 +179,16 @@ def _and_end(batches):
     yield None
 
 
+def _linked(groups: DataFrame, max_bits: int) -> DataFrame:
+    """Rows (fp, first, root) of ``groups``, rows (fp, first) with distinct
+    fingerprints; those that links reach have the same root."""
+    sent = map_batches(groups.select("fp"), _shards(max_bits), "shard int, fp bigint")
+    dealt = sent.repartition("shard").sortWithinPartitions("shard", "fp")
+    roots = components(dealt.mapInArrow(_link_shards(max_bits), "a bigint, b bigint"))
+    return groups.join(roots.withColumnRenamed("node", "fp"), "fp", "left") \
+        .select("fp", "first", F.coalesce("root", "fp").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows (doc_id, fingerprint, component_id), one for each row of ``docs``.
@@ -183,23 +199,21 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
     which is null only if no row of the group has one.
     """
     marked = stored(fingerprints(docs, shingle, id_col, text_col))
-    groups = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    sent = map_batches(groups.select("fp"), _shards(max_bits), "shard int, fp bigint")
-    dealt = sent.repartition("shard").sortWithinPartitions("shard", "fp")
-    roots = components(dealt.mapInArrow(_link_shards(max_bits), "a bigint, b bigint"))
-    linked = groups.join(roots.withColumnRenamed("node", "fp"), "fp", "left") \
-        .select("fp", "first_id", F.coalesce("root", "fp").alias("root"))
-    smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    linked = _linked(marked.groupBy("fp").agg(F.min("doc_id").alias("first")), max_bits)
+    smallest = linked.groupBy("root").agg(F.min("first").alias("component_id"))
     return marked.join(linked.join(smallest, "root").select("fp", "component_id"), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def one_of_each(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each group the one with
-    the smallest id stays, once. Rows without an id cannot be told apart and all
-    stay."""
-    first = near_duplicates(docs, shingle, max_bits, id_col, text_col).where("doc_id = component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(first, id_col, "left_semi").dropDuplicates([id_col]).union(docs.where(docs[id_col].isNull())).select(docs.columns)
+    """The rows of ``docs`` without near duplicates: of each group one row with
+    the smallest id stays, or one without an id if the group has no other. Rows
+    that repeat an id are judged one by one."""
+    marked = stored(map_batches(keyed_texts(docs, id_col, text_col), _fingerprinted(shingle), "doc_id bigint, key bigint, fp bigint"))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
+    linked = _linked(marked.groupBy("fp").agg(F.min(order).alias("first")), max_bits)
+    kept = linked.groupBy("root").agg(F.min("first").alias("first")).select(F.struct("first.doc_id", "first.key").alias("at"))
+    return keyed_rows(docs, id_col, text_col).join(kept, "at", "left_semi").dropDuplicates(["at"]).select("row.*")
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:

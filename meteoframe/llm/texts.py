@@ -31,6 +31,18 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
 
 
+def keyed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_and_text`` with ``key``, a hash of the text that tells rows of one id apart."""
+    return id_and_text(docs, id_col, text_col).select("doc_id", F.xxhash64("text").alias("key"), "text")
+
+
+def keyed_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Whole input rows as the struct ``row``, and the struct ``at`` of their
+    ``doc_id`` and ``key``. Null ids match in a join by ``at``, as they are
+    inside a struct."""
+    return id_and_text(docs, id_col, text_col, carry=True).select(F.struct("doc_id", F.xxhash64("text").alias("key")).alias("at"), "row")
+
+
 def map_batches(df: DataFrame, make: Callable[[], Callable], schema: str) -> DataFrame:
     """``df`` through a function of its columns as Python lists.
 
