@@ -1,9 +1,10 @@
 """Removes passages that an earlier document already holds, by parsing every
 document relative to all others.
 
-In the manner of relative Lempel-Ziv, each document is cut into factors that
-are looked up in an index of reference blocks. Blocks end where the content
-says so: every window of ``window`` words has an anchor, the 8-word phrase in
+Each document is cut into blocks that are looked up in an index of all
+documents' blocks. Unlike the factors of relative Lempel-Ziv, they are not
+extended word by word against a reference, for which a task would have to hold
+all earlier texts. Blocks end where the content says so: every window of ``window`` words has an anchor, the 8-word phrase in
 it with the smallest hash, and the stretch of windows that share an anchor is a
 block. Equal passages have equal anchors wherever they stand, so a long copied
 passage is a run of blocks that the index holds whole. Only at the ends of such
