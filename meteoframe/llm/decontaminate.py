@@ -3,14 +3,16 @@
 An item that occurs with at most k edits, cut into k + 1 pieces, has at least
 one piece that occurs unchanged. All items' pieces are therefore searched at
 once, and only around a piece that is found is the whole item compared, by
-Myers' bit-parallel edit distance. Texts and items are compared in lower case
-with single spaces.
+Myers' bit-parallel edit distance. Short items must occur unchanged and as whole
+words, since any of them could be part of longer words by chance. Texts and items
+are compared in lower case with single spaces.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +20,14 @@ from meteoframe.llm.texts import documents, keyed_rows, keyed_texts, map_batches
 
 #: Edits allowed for each character of an item.
 ERROR_RATE = 0.05
-#: Shorter items are no evidence of a leak and are not searched.
-MIN_CHARS = 20
+#: Shorter items count only where they occur unchanged between word boundaries.
+EDIT_CHARS = 20
 #: Characters of items that one pass over the documents searches.
 BLOCK_CHARS = 8_000_000
 
+#: Unicode's word boundary, which also parts the words of scripts without spaces.
+_BOUNDARY = regex.compile(r"\b", regex.WORD | regex.V1)
+
 
 def normal(text: str) -> str:
     return " ".join(text.lower().split())
@@ -57,7 +62,7 @@ class ItemSearch:
     def __init__(self, items: list[tuple[int, str]], error_rate: float):
         import ahocorasick
 
-        self.items = [(item, text, int(error_rate * len(text))) for item, text in items]
+        self.items = [(item, text, int(error_rate * len(text)) if len(text) >= EDIT_CHARS else 0) for item, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, edits) in enumerate(self.items):
             cuts = [len(text) * k // (edits + 1) for k in range(edits + 2)]
@@ -74,9 +79,15 @@ class ItemSearch:
         if not len(self.pieces):
             return
         starts: dict[int, list[int]] = {}
+        whole: set[int] = set()
         for end, (size, where) in self.pieces.iter(text):
             for n, at in where:
-                starts.setdefault(n, []).append(end + 1 - size - at)
+                item, pattern, _ = self.items[n]
+                if len(pattern) >= EDIT_CHARS:
+                    starts.setdefault(n, []).append(end + 1 - size - at)
+                elif n not in whole and _BOUNDARY.match(text, end + 1 - size) and _BOUNDARY.match(text, end + 1):
+                    whole.add(n)
+                    yield item, 0, end + 1
         for n, places in starts.items():
             item, pattern, edits = self.items[n]
             best, reach = None, -1
@@ -102,7 +113,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERRO
 
     ``benchmark`` has item_id and text. It is read in blocks of bounded size,
     each searched in one pass over the documents, which are not shuffled. Null
-    and very short items match nothing.
+    and empty items match nothing.
     """
     return _found(docs, benchmark, error_rate, id_col, text_col).drop("key")
 
@@ -137,7 +148,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     block, size = [], 0
     for row in benchmark.select(F.col("item_id").cast("bigint"), "text").dropna(subset=["text"]).toLocalIterator():
         text = normal(row.text)
-        if len(text) >= MIN_CHARS:
+        if text:
             block.append((row.item_id, text))
             size += len(text)
         if size >= BLOCK_CHARS:
