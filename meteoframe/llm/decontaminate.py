@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoframe.llm.texts import documents, keyed_rows, keyed_texts, map_batches
+from meteoframe.session import stored
 
 #: Edits allowed for each character of an item.
 ERROR_RATE = 0.05
@@ -130,7 +131,13 @@ def _found(docs: DataFrame, benchmark: DataFrame, error_rate: float, id_col: str
             return work
         return map_batches(keyed_texts(docs, id_col, text_col), make, "doc_id bigint, key bigint, item_id bigint, edits int, end_char bigint")
 
-    found = [search(items) for items in _blocks(benchmark)] or [search([])]
+    blocks, found = _blocks(benchmark), []
+    items = next(blocks, [])
+    for following in blocks:
+        # Searched at once, so that the driver need not keep all blocks for later.
+        found.append(stored(search(items)))
+        items = following
+    found.append(search(items))
     out = found[0]
     for more in found[1:]:
         out = out.union(more)
