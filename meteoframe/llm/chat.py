@@ -75,16 +75,18 @@ def branches(links: DataFrame, best: int = 1) -> DataFrame:
     links = stored(links.groupBy("message").agg(F.first("tree").alias("tree"), F.min("parent").alias("parent"),
                                                F.sum(F.coalesce("score", F.lit(0.0))).alias("score")))
     known = links.select(F.col("message").alias("parent"), F.lit(True).alias("known"))
-    # Each message's ancestor 1, 2, 4 ... steps up, with the score of the steps between.
+    # The ancestor 1, 2, 4 ... steps up, with the score of the steps between, of
+    # the messages that have one. The others have reached the first message.
     jump = stored(links.join(known, "parent", "left").select("message", F.when(F.col("known"), F.col("parent")).alias("up"), "score"))
-    jumps, most = [], links.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
-    while 1 << len(jumps) < 2 * most and not jump.where("up is not null").isEmpty():
-        jumps.append(jump)
-        further = jump.select(F.col("message").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"))
-        jump = stored(jump.join(further, "up", "left").select("message", F.col("next").alias("up"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score")))
+    jumps, total, most = [], jump.where("up is null"), links.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
+    while 1 << len(jumps) < 2 * most and not (moving := jump.where("up is not null")).isEmpty():
+        jumps.append(moving)
+        above = total.unionByName(moving).select(F.col("message").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"))
+        jump = stored(moving.join(above, "up").select("message", F.col("next").alias("up"), (F.col("score") + F.col("more")).alias("score")))
+        total = total.unionByName(jump.where("up is null"))
     last = links.join(links.select(F.col("parent").alias("message")), "message", "left_anti").select("tree", "message")
     order = Window.partitionBy("tree").orderBy(F.desc("score"), "message")
-    chosen = last.join(jump.where("up is null"), "message").withColumn("branch", F.row_number().over(order)).where(F.col("branch") <= best)
+    chosen = last.join(total, "message").withColumn("branch", F.row_number().over(order)).where(F.col("branch") <= best)
     places = chosen.select("tree", "branch", F.lit(0).cast("bigint").alias("back"), "message")
     for k, jump in reversed(list(enumerate(jumps))):
         here = F.struct("back", "message")
