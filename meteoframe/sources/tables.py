@@ -1,7 +1,8 @@
 """Loading the stored feed tables from a folder of Parquet files.
 
 A deployment keeps its tables side by side: ``stations``, ``station_changes``,
-``reading_payloads``, ``observation_payloads`` and ``archive_rows``, each as
+``reading_payloads``, ``observation_payloads``, ``archive_rows`` and
+``response_inbox``, each as
 ``<root>/<name>.parquet``. Station ids are cast to ``bigint`` so that feeds
 written with other integer widths join cleanly.
 """
@@ -56,3 +57,8 @@ def observation_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def archive_rows(spark: SparkSession, root: str) -> DataFrame:
     return _load(spark, root, "archive_rows", ARCHIVE_TEXT_COLUMNS)
+
+
+def response_inbox(spark: SparkSession, root: str) -> DataFrame:
+    """Saved responses of both feeds before any check."""
+    return _load(spark, root, "response_inbox", ("payload_id", "feed", "station_id", "fetched_at", "file_path", "body"))
