@@ -153,6 +153,17 @@ def yearly_report(archive: DataFrame, observations: DataFrame, as_of: str = DEFA
 def yearly_report_from_history(history: DataFrame, observations: DataFrame, as_of: str = DEFAULT_AS_OF,
                                zone: str = DEFAULT_ZONE) -> DataFrame:
     """:func:`yearly_report` from an archive already reduced by ``calendar_day_history``."""
+    return yearly_report_from_days(history, current_days(observations, as_of, zone), as_of, zone)
+
+
+def current_days(observations: DataFrame, as_of: str, zone: str) -> DataFrame:
+    """The reporting year's observations so far, reduced by ``observation_days``."""
+    return observation_days(current_window(observations, as_of, zone), zone)
+
+
+def yearly_report_from_days(history: DataFrame, days: DataFrame, as_of: str = DEFAULT_AS_OF,
+                            zone: str = DEFAULT_ZONE) -> DataFrame:
+    """:func:`yearly_report` from inputs that are both reduced to days."""
     year, _, _ = reporting_year(as_of, zone)
     hist = history.select(
         "station_id", "month", "day",
@@ -161,7 +172,7 @@ def yearly_report_from_history(history: DataFrame, observations: DataFrame, as_o
         fahrenheit_2("hist_avg_c").alias("hist_avg_temp"),
         "hist_avg_rainfall",
     )
-    cur = observation_days(current_window(observations, as_of, zone), zone).select(
+    cur = days.select(
         "station_id",
         F.month("local_date").alias("month"),
         F.dayofmonth("local_date").alias("day"),
@@ -172,7 +183,7 @@ def yearly_report_from_history(history: DataFrame, observations: DataFrame, as_o
     )
     values = ("hist_min_temp", "hist_max_temp", "hist_avg_temp", "cur_min_temp",
               "cur_max_temp", "cur_avg_temp", "hist_avg_rainfall", "daily_rainfall")
-    days = (
+    by_station = (
         hist.join(cur, ["station_id", "month", "day"], "full")
         .groupBy("station_id")
         .agg(F.map_from_entries(F.collect_list(F.struct(
@@ -183,7 +194,7 @@ def yearly_report_from_history(history: DataFrame, observations: DataFrame, as_o
     # carries the station's whole map.
     dated = F.transform(dates_of(year), lambda d: F.struct(
         d.alias("Date"), F.try_element_at("days", F.month(d) * 100 + F.dayofmonth(d)).alias("v")))
-    joined = days.select("station_id", F.explode(dated).alias("d")).select("station_id", "d.Date", "d.v")
+    joined = by_station.select("station_id", F.explode(dated).alias("d")).select("station_id", "d.Date", "d.v")
     return joined.select(
         "station_id", "Date",
         *[F.col("v").getField(c).alias(c) for c in values],

@@ -68,9 +68,19 @@ def fresh_output(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
+def on_file_system(spark: SparkSession, path: str):
+    """``path`` and its Hadoop file system (any URI scheme)."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path, fs = on_file_system(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (a staging area), on any Hadoop file
     system. Never call it with a path that came from a caller or a setting."""
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    target, fs = on_file_system(spark, path)
+    fs.delete(target, True)

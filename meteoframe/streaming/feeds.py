@@ -35,9 +35,10 @@ from meteoframe.operators.daily import calendar_day_history
 from meteoframe.operators.hourly import conditions, hourly_rollup
 from meteoframe.plans.events import merge_events, rain_events
 from meteoframe.plans.yearly import (
+    current_days,
     publish_yearly_reports,
     read_yearly_reports,
-    reporting_year,
+    yearly_report_from_days,
     yearly_report_from_history,
 )
 from meteoframe.schemas import (
@@ -54,7 +55,6 @@ from meteoframe.sources.payloads import keep_first, latest_with_copy_order, payl
 from meteoframe.streaming.tables import (
     last_version,
     newest,
-    path_exists,
     read_batches,
     write_batch,
 )
@@ -73,6 +73,7 @@ _OBSERVATIONS = f"station_id bigint, ts timestamp, temperature double, rainfall
 _HOURS = f"station_id bigint, timestamp string, {_doubles(METRIC_NAMES)}"
 _DAYS = ("station_id bigint, readings bigint, temp_min_c double, temp_max_c double, "
          "temp_avg_c double, rainfall_in double")
+_OBSERVED_DAYS = "station_id bigint, min_c double, max_c double, avg_c double, rain_tips double, observations bigint"
 _EVENTS = ("station_id bigint, event_start timestamp, event_end timestamp, wet_readings bigint, "
            "total_in double, peak_in double")
 
@@ -296,33 +297,36 @@ def start_daily_refresh(stream: DataFrame, archive: DataFrame, out: str, checkpo
     """Keep both yearly reports current as observation payloads arrive.
 
     The archive is reduced to its calendar days once, when the job first
-    starts, and every station's report is published from it. Each batch then
-    recomputes and republishes the reports of the stations it touched only.
+    starts, and every station's report is published from it. ``observations``
+    keeps each batch's latest copies by local day, and ``daily`` the figures of
+    every station and day. A batch reads the observations of its own
+    station-days only, replaces their figures, and republishes the reports of
+    the stations it touched from the figures.
     """
     history_path, reports = f"{out}/history", f"{out}/reports"
     spark = stream.sparkSession
     history = calendar_day_history(archive, zone)
     columns = history.schema
     # Written last, the stored history marks the first publication complete.
-    if not path_exists(spark, f"{history_path}/_SUCCESS"):
+    if not session.path_exists(spark, f"{history_path}/_SUCCESS"):
         history = session.stored(history)
         nothing_yet = spark.createDataFrame([], _OBSERVATIONS)
         publish_yearly_reports(yearly_report_from_history(history, nothing_yet, as_of, zone), reports)
         history.write.mode("overwrite").parquet(history_path)
-    _, year_start, _ = reporting_year(as_of, zone)
+    values = ("temperature", "rainfall")
 
     def handle(entries: DataFrame, batch_id: int) -> None:
         spark = entries.sparkSession
-        latest = latest_with_copy_order(entries, ("temperature", "rainfall"))
-        write_batch(latest.withColumn("day", _utc_day()), f"{out}/observations", batch_id)
-        touched = entries.select("station_id").distinct()
-        this_year = (read_batches(spark, f"{out}/observations", _OBSERVATIONS)
-                     .where(F.col("day") >= F.lit(year_start.date()))
-                     .join(touched, "station_id", "left_semi"))
-        past = spark.read.schema(columns).parquet(history_path).join(touched, "station_id", "left_semi")
-        report = yearly_report_from_history(
-            past, latest_with_copy_order(this_year, ("temperature", "rainfall")), as_of, zone)
-        publish_yearly_reports(report, reports)
+        latest = latest_with_copy_order(entries, values).withColumn("day", local_date("ts", zone))
+        write_batch(latest, f"{out}/observations", batch_id)
+        touched = latest.select("station_id", "day").distinct()
+        copies = read_batches(spark, f"{out}/observations", _OBSERVATIONS, [r.day for r in touched.select("day").distinct().collect()])
+        again = latest_with_copy_order(copies.join(touched, ["station_id", "day"], "left_semi"), values)
+        write_batch(current_days(again, as_of, zone).withColumnRenamed("local_date", "day"), f"{out}/daily", batch_id)
+        stations = touched.select("station_id").distinct()
+        days = newest(read_batches(spark, f"{out}/daily", _OBSERVED_DAYS).join(stations, "station_id", "left_semi"), ["station_id", "day"], "batch")
+        past = spark.read.schema(columns).parquet(history_path).join(stations, "station_id", "left_semi")
+        publish_yearly_reports(yearly_report_from_days(past, days.withColumnRenamed("day", "local_date"), as_of, zone), reports)
 
     return _start(stream, OBSERVATION_VALUE, handle, checkpoint, "daily_refresh")
 

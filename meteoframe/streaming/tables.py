@@ -14,23 +14,14 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_PARTITIONS = "day date, batch bigint"
-
-
-def _on_file_system(spark: SparkSession, path: str):
-    """``path`` and its Hadoop file system (any URI scheme)."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+from meteoframe.session import on_file_system, path_exists
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    hadoop_path, fs = _on_file_system(spark, path)
-    return bool(fs.exists(hadoop_path))
+_PARTITIONS = "day date, batch bigint"
 
 
 def last_version(spark: SparkSession, path: str) -> int | None:
     """The greatest N for which ``path/batch=N`` was written to its end."""
-    pattern, fs = _on_file_system(spark, f"{path}/batch=*/_SUCCESS")
+    pattern, fs = on_file_system(spark, f"{path}/batch=*/_SUCCESS")
     found = [re.search(r"batch=(\d+)/_SUCCESS$", str(s.getPath())) for s in fs.globStatus(pattern) or []]
     return max((int(m.group(1)) for m in found), default=None)
 

@@ -42,7 +42,20 @@ def test_snapshot_history_ignores_what_came_after_the_hour(spark):
              for r in hourly.read_published_hours(spark, path).collect()}
     assert shown == {"2024-05-01T10:00:00Z": (0.5, None, second[2]), "2024-05-01T11:00:00Z": (0.0, 50.0, late[2])}
     lines = [json.loads(t) for f in Path(path).rglob("part-*.txt") for t in f.read_text().splitlines()]
-    assert len(lines) == 3 and all("dew_point" in line for line in lines)
+    assert len(lines) == 2 and all("dew_point" in line for line in lines)
+
+
+def test_snapshot_refresh_leaves_out_silent_stations(spark, tmp_path):
+    """Their earlier snapshots stay published."""
+    def publish(hour, *stations):
+        rows = [(s, s, T0, "a", json.dumps({f"2024-05-01T{hour}:30:00Z": {"rainfall_in": s}})) for s in stations]
+        spark.createDataFrame(rows, PAYLOADS).write.mode("overwrite").parquet(f"{tmp_path}/reading_payloads.parquet")
+        return [(r.station_id, r.timestamp) for r in hourly.hourly_snapshot_job(spark, str(tmp_path), f"2024-05-01T{hour}:10:00Z", f"{tmp_path}/out").collect()]
+
+    assert sorted(publish("10", 1, 2)) == [(1, "2024-05-01T10:00:00Z"), (2, "2024-05-01T10:00:00Z")]
+    assert publish("11", 1) == [(1, "2024-05-01T11:00:00Z")]
+    kept = {r.station_id: r.timestamp for r in hourly.read_hourly_json(spark, f"{tmp_path}/out", multiline=True).collect()}
+    assert kept == {1: "2024-05-01T11:00:00Z", 2: "2024-05-01T10:00:00Z"}
 
 
 def test_rollover_tells_absent_rain_from_unknown_rain(spark):
