@@ -18,15 +18,16 @@ def with_local_date(df: DataFrame, zone: str, ts: str = "ts") -> DataFrame:
     return df.withColumn("local_date", local_date(ts, zone))
 
 
-def observation_days(observations: DataFrame, zone: str) -> DataFrame:
-    """station_id, local_date, min_c, max_c, avg_c, rain_tips, observations.
+def observation_days(observations: DataFrame, zone: str, *more: str) -> DataFrame:
+    """station_id, local_date, min_c, max_c, avg_c, rain_tips, observations; one
+    row for each day, or for each day and value of the columns ``more``.
 
     ``rain_tips`` is the day's rainfall sum with absent values adding 0, so
     a day with observations but no rainfall value gives 0.
     """
     return (
         with_local_date(observations, zone)
-        .groupBy("station_id", "local_date")
+        .groupBy("station_id", "local_date", *more)
         .agg(
             F.min("temperature").alias("min_c"),
             F.max("temperature").alias("max_c"),

@@ -1,7 +1,10 @@
-"""Which stations need a technician: sensor drift and a daily health score."""
+"""Which stations need a technician: sensor drift, lasting shifts and a daily
+health score."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,10 @@ def _clean(name: str) -> Column:
     return F.lower(F.trim(name))
 
 
+def temperature_swaps(changes: DataFrame) -> DataFrame:
+    return changes.where((_clean("kind") == "sensor") & (_clean("metric") == "temperature_c"))
+
+
 def temperature_sensor_drift(stations: DataFrame, changes: DataFrame, readings_df: DataFrame) -> DataFrame:
     """Drift of each temperature sensor against its neighbours.
 
@@ -34,10 +41,7 @@ def temperature_sensor_drift(stations: DataFrame, changes: DataFrame, readings_d
     """
     deviation = neighbor_temperature_deviation(stations, readings_df, max_km=float("inf")).select(
         "station_id", "hour", "deviation_c")
-    swaps = (
-        changes.where((_clean("kind") == "sensor") & (_clean("metric") == "temperature_c"))
-        .groupBy("station_id").agg(F.collect_set("changed_at").alias("swaps"))
-    )
+    swaps = temperature_swaps(changes).groupBy("station_id").agg(F.collect_set("changed_at").alias("swaps"))
     sensor = F.coalesce(F.array_size(F.filter("swaps", lambda s: s <= F.col("hour"))), F.lit(0))
     # Months since 2020: small numbers keep the slope exact.
     months = (F.unix_seconds("hour") - 1_577_836_800) / _SECONDS_PER_30_DAYS
@@ -51,6 +55,51 @@ def temperature_sensor_drift(stations: DataFrame, changes: DataFrame, readings_d
     )
 
 
+def shift_periods(values: np.ndarray, penalty: float = 10.0, shortest: int = 7) -> list[int]:
+    """First positions of the consecutive periods that minimize the squared
+    distances to the periods' means plus ``penalty`` for each period."""
+    n = len(values)
+    values = values - values.mean()
+    one, two = (np.concatenate([[0.0], np.cumsum(x)]) for x in (values, values ** 2))
+    cost, start = np.full(n + 1, np.inf), np.zeros(n + 1, int)
+    cost[0] = 0
+    for end in range(min(shortest, n), n + 1):
+        begin = np.arange(max(1, end - shortest + 1))
+        whole = cost[begin] + two[end] - two[begin] - (one[end] - one[begin]) ** 2 / (end - begin)
+        start[end] = whole.argmin()
+        cost[end] = whole[start[end]] + penalty
+    starts, at = [], n
+    while at:
+        at = int(start[at])
+        starts.append(at)
+    return starts[::-1]
+
+
+def temperature_shift_periods(stations: DataFrame, changes: DataFrame, readings_df: DataFrame, zone: str = DEFAULT_ZONE,
+                              near_days: int = 7) -> DataFrame:
+    """Each station's record cut where its temperature shifted lastingly against
+    its neighbours, and whether a sensor swap within ``near_days`` explains it.
+
+    A station's series has one value a day, so it is small whatever its rate.
+    """
+    deviation = neighbor_temperature_deviation(stations, readings_df, max_km=float("inf"))
+    days = deviation.groupBy("station_id", local_date("hour", zone).alias("local_date")).agg(F.avg("deviation_c").alias("d"))
+
+    def cut(found: pd.DataFrame) -> pd.DataFrame:
+        found = found.sort_values("local_date")
+        starts = shift_periods(found.d.to_numpy())
+        number = np.searchsorted(starts, np.arange(len(found)), "right")
+        out = found.groupby(number).agg(station_id=("station_id", "first"), first_date=("local_date", "min"), last_date=("local_date", "max"),
+                                        days=("d", "size"), mean_deviation_c=("d", "mean"))
+        return out.assign(period_no=out.index, shift_c=out.mean_deviation_c.diff())
+
+    periods = days.groupBy("station_id").applyInPandas(
+        cut, "station_id bigint, period_no int, first_date date, last_date date, days bigint, mean_deviation_c double, shift_c double")
+    swaps = temperature_swaps(changes).groupBy("station_id").agg(F.collect_set(local_date("changed_at", zone)).alias("swaps"))
+    logged = F.coalesce(F.exists("swaps", lambda d: F.abs(F.date_diff(d, F.col("first_date"))) <= near_days), F.lit(False))
+    return periods.join(swaps, "station_id", "left").select(*periods.columns, F.when(F.col("period_no") > 1, logged).alias("swap_logged"))
+
+
 def service_days(stations: DataFrame, changes: DataFrame, first: str, last: str, zone: str) -> DataFrame:
     """station_id, local_date: the dates on which each station was in service,
     from the first that starts after its installation, without those that
@@ -124,3 +173,7 @@ def temperature_sensor_drift_job(spark: SparkSession, root: str) -> DataFrame:
 
 def station_health_score_job(spark: SparkSession, root: str) -> DataFrame:
     return station_health_score(*_inputs(spark, root))
+
+
+def temperature_shift_periods_job(spark: SparkSession, root: str) -> DataFrame:
+    return temperature_shift_periods(*_inputs(spark, root))

@@ -44,7 +44,7 @@ def stations(spark: SparkSession, root: str) -> DataFrame:
 
 def station_changes(spark: SparkSession, root: str) -> DataFrame:
     """The log of sensor swaps, firmware updates and retirements."""
-    return _load(spark, root, "station_changes", ("change_id", "station_id", "changed_at", "kind", "metric"))
+    return _load(spark, root, "station_changes", ("change_id", "station_id", "changed_at", "kind", "metric", "detail"))
 
 
 def reading_payloads(spark: SparkSession, root: str) -> DataFrame:
