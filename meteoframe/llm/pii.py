@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,25 +38,43 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{8,}+"
 SECRET = "secret"
 
 _CONTEXT = 24
-_SPAN = "array<struct<start:int,end:int,value:string>>"
+_BLOCK = 4_096
+_SPAN = "array<struct<start:int,end:int,value:string,before:string>>"
+_KINDS = "array<struct<start:int,rank:int,end:int,kind:string>>"
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), body)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array under ``combine``, as many steps as the length
+    has binary digits. Appending one by one would copy the array each time."""
+    def step(totals, k):
+        earlier = lambda i: F.get(totals, i - F.call_function("shiftleft", F.lit(1), k))
+        return F.transform(totals, lambda x, i: F.coalesce(combine(x, earlier(i)), x, earlier(i)))
+    return _let(values, lambda v: F.aggregate(F.sequence(F.lit(0), F.ceil(F.log2(F.size(v) + 1)).cast("int")), v, step))
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """Array of (start, end, value) of the pattern's leftmost matches that do
-    not overlap; positions count code points, end exclusive."""
-    between = F.split(text, pattern, -1)
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    """Array of (start, end, value, before) of the pattern's leftmost matches that
+    do not overlap; positions count code points, end exclusive. ``before`` is the
+    text back to the start of the previous match, up to a few characters."""
+    def placed(pairs):
+        ends = running(F.transform(pairs, lambda p: F.length(p["gap"]) + F.length(p["value"])), lambda a, b: a + b)
+        def span(pair, end):
+            return F.struct((end - F.length(pair["value"])).alias("start"), end.alias("end"), pair["value"].alias("value"), pair["before"].alias("before"))
+        return F.zip_with(pairs, ends, span)
 
-    def step(acc, pair):
-        start = acc["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.array_append(acc["out"], span).alias("out"))
+    def with_context(pairs):
+        previous = lambda i: F.coalesce(F.get(pairs, i - 1)["value"], F.lit(""))
+        return F.transform(pairs, lambda p, i: F.struct(p["gap"].alias("gap"), p["value"].alias("value"),
+                                                        F.right(F.concat(previous(i), p["gap"]), F.lit(_CONTEXT)).alias("before")))
 
-    pairs = F.arrays_zip(F.slice(between, F.lit(1), F.size(found)).alias("gap"), found.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("out"))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, start, step, lambda acc: acc["out"])) \
-        .otherwise(F.array().cast(_SPAN))
+    found = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+    pairs = F.filter(found, lambda p: p["value"].isNotNull())
+    return F.when(text.rlike(pattern), _let(_let(pairs, with_context), placed).cast(_SPAN)).otherwise(F.array().cast(_SPAN))
 
 
 def _digits(value: Column) -> Column:
@@ -87,7 +106,7 @@ def fixed_spans(text: Column) -> Column:
         return F.transform(valid, lambda s: _span(s, rank, kind))
     kinds = [of(rank, kind) for rank, kind in enumerate(PATTERNS)]
     return F.when(text.rlike("[0-9@]"), F.sort_array(F.concat(*kinds))).otherwise(
-        F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>"))
+        F.array().cast(_KINDS))
 
 
 def _span(s: Column, rank: int, kind: str) -> Column:
@@ -129,8 +148,7 @@ FEATURES = ("length", "digits", "cases", "assigned")
 def _candidates(text: Column) -> Column:
     """Array of possible credentials with their votes and features."""
     def judged(s):
-        before = F.substring(text, F.greatest(s["start"] - _CONTEXT, F.lit(0)) + 1, F.least(s["start"], F.lit(_CONTEXT)))
-        parts = votes(s["value"], before) | features(s["value"], before)
+        parts = votes(s["value"], s["before"]) | features(s["value"], s["before"])
         return F.struct(s["start"].alias("start"), s["end"].alias("end"), *(c.alias(n) for n, c in parts.items()))
     return F.transform(matches(text, CANDIDATE), judged)
 
@@ -199,20 +217,49 @@ def find_spans(docs: DataFrame, weights: dict | None = None, id_col: str = "doc_
     """
     weights = train(docs, id_col, text_col) if weights is None else weights
     found = id_and_text(docs, id_col, text_col, carry).withColumn("fixed", fixed_spans(F.col("text")))
-    free = F.filter(_secrets(F.col("text"), weights), lambda s: ~F.exists(
-        F.col("fixed"), lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    return found.withColumn("spans", F.when(F.col("text").rlike(CANDIDATE), F.sort_array(F.concat("fixed", free))).otherwise(F.col("fixed")))
+    secrets = F.when(F.col("text").rlike(CANDIDATE), _secrets(F.col("text"), weights)).otherwise(F.array().cast(_KINDS))
+    return found.withColumn("secrets", secrets).withColumn("spans", F.when(F.size("secrets") == 0, F.col("fixed")).otherwise(
+        _let(F.sort_array(F.concat("fixed", "secrets")), _without_overlaps))).drop("secrets")
+
+
+def _without_overlaps(spans: Column) -> Column:
+    """Sorted ``spans`` without the credentials that overlap another kind."""
+    def nearest(spans, place, better):
+        return running(F.transform(spans, lambda s: F.when(s["kind"] != SECRET, s[place])), better)
+    before = nearest(spans, "end", F.greatest)
+    after = F.reverse(nearest(F.reverse(spans), "start", F.least))
+    free = lambda s, n: (F.coalesce(n["before"], F.lit(0)) <= s["start"]) & (F.coalesce(n["after"], s["end"]) >= s["end"])
+    near = F.arrays_zip(before.alias("before"), after.alias("after"))
+    return F.array_compact(F.zip_with(spans, near, lambda s, n: F.when((s["kind"] != SECRET) | free(s, n), s)))
 
 
 def redacted(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind in brackets; of overlapping
     spans the first names the kind."""
-    def step(acc, s):
-        kept = F.substring(text, acc["at"] + 1, s["start"] - acc["at"])
-        new = F.when(s["start"] >= acc["at"], F.concat(acc["out"], kept, F.lit("["), F.upper(s["kind"]), F.lit("]")))
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), new.otherwise(acc["out"]).alias("out"))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.aggregate(spans, start, step, lambda a: F.concat(a["out"], F.substring(text, a["at"] + 1, F.length(text))))
+    def replaced(blocks, spans):
+        def piece(start, end):
+            """Text between two positions, read from its own blocks only."""
+            first = F.floor(start / _BLOCK).cast("int")
+            own = F.slice(blocks, first + 1, F.floor(end / _BLOCK).cast("int") - first + 1)
+            return F.array_join(F.transform(own, lambda b, i: _between(b, start - (first + i) * _BLOCK, end - (first + i) * _BLOCK)), "")
+
+        def shown(s, reach):
+            """What stands between the spans before and this one, and its kind."""
+            start = F.coalesce(reach, F.lit(0))
+            return F.when(s["start"] >= start, F.concat(piece(start, s["start"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
+
+        def joined(reach):
+            before = F.concat(F.array(F.lit(0)), F.slice(reach, F.lit(1), F.size(reach) - 1))
+            return F.concat(F.array_join(F.zip_with(spans, before, shown), ""), piece(F.element_at(reach, -1), F.size(blocks) * _BLOCK))
+        return _let(running(F.transform(spans, lambda s: s["end"]), F.greatest), joined)
+
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), F.lit(0))
+    return F.when(F.size(spans) == 0, text).otherwise(_let(blocks, lambda b: _let(spans, lambda s: replaced(b, s))))
+
+
+def _between(block: Column, start: Column, end: Column) -> Column:
+    start = F.greatest(start, F.lit(0))
+    return F.substring(block, start + 1, F.greatest(end - start, F.lit(0)))
 
 
 def redact(docs: DataFrame, weights: dict | None = None, id_col: str = "doc_id", text_col: str = "text", length_col: str = "n_chars") -> DataFrame:

@@ -3,9 +3,10 @@
 A linear model adds up one weight for each term. The factorization machine also
 gives every term a short vector, and the product of two vectors scores the pair,
 so that an insult next to a mention of a group can weigh more than both alone.
-Terms are words and word beginnings, the latter for inflected forms. Only terms
-that labelled documents show to matter are kept, which leaves long documents
-without a drift from thousands of neutral words.
+Terms are words and word beginnings, the latter for inflected forms, hashed into
+a fixed number of buckets. All of them take part. How strongly one enters a text's
+score grows with the evidence for it in the labelled documents, so that thousands
+of neutral words do not make a long document drift.
 """
 
 from __future__ import annotations
@@ -19,27 +20,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoframe.llm.texts import documents, fold, id_and_text, labelled_sample, labels, map_batches
-from meteoframe.session import stored
 
 #: Lengths of the word beginnings that are terms too.
 BEGINNINGS = (3, 4, 5, 6, 7)
+BUCKET_BITS = 18
 FACTORS = 4
 #: Labelled documents of each class that the model is fitted to, at most.
 PER_CLASS = 6_000
-#: Smallest G statistic of a term that is kept, and the number kept at most.
-LEAST_EVIDENCE = 20.0
-MOST_TERMS = 4_096
+#: G statistic at which a term enters with a quarter of its full strength.
+EVIDENCE = 20.0
+#: Least strength of vectors, so that terms which tell nothing alone can still
+#: tell something together.
+LEAST_VECTOR = 0.03
 TOXIC = 0.7
 
 _TRIM = re.compile(r"^[\W_]+|[\W_]+$")
 _MEMO_WORDS = 300_000
 
 
-def word_terms(word: str) -> list[int]:
-    """32-bit hashes of a word and its beginnings, without outer punctuation."""
+@lru_cache(_MEMO_WORDS)
+def _word_terms(word: str) -> bytes:
+    """Buckets of a word and its beginnings, without outer punctuation."""
     word = _TRIM.sub("", word)
     terms = [word, *("^" + word[:n] for n in BEGINNINGS if n <= len(word))] if word else []
-    return [crc32(t.encode()) for t in terms]
+    return np.array([crc32(t.encode()) >> 32 - BUCKET_BITS for t in terms], "<i4").tobytes()
+
+
+def terms(text: str) -> np.ndarray:
+    """The distinct buckets of the terms in a text."""
+    return np.unique(np.frombuffer(b"".join(map(_word_terms, set(text.lower().split()))), "<i4"))
 
 
 def _sigmoid(x):
@@ -47,92 +56,85 @@ def _sigmoid(x):
 
 
 class FactorizationMachine:
-    """Chance of label 1 from the set of terms in a text. Each term counts once."""
-
-    def __init__(self, terms: list[int], bias: float, weights: np.ndarray, vectors: np.ndarray):
-        self.terms = {t: i for i, t in enumerate(terms)}
-        self.bias, self.weights, self.vectors = bias, weights, vectors
-
-    def score(self, present: list[int]) -> float:
-        v = self.vectors[present]
-        pairs = 0.5 * float((v.sum(0) ** 2 - (v ** 2).sum(0)).sum())
-        return float(_sigmoid(self.bias + self.weights[present].sum() + pairs))
-
-
-def informative(rows: DataFrame) -> list[int]:
-    """Terms whose share of documents differs most between the classes, by the
-    G statistic of (terms, label) rows; at most MOST_TERMS."""
-    classes = rows.agg(*(F.count(F.when(F.col("label") == c, 1)) for c in (0, 1))).first()
-    total = max(1, sum(classes))
-    seen = rows.select("label", F.explode("terms").alias("term")).groupBy("term") \
-        .agg(F.count("*").alias("all"), F.sum("label").alias("in1")).withColumn("in0", F.col("all") - F.col("in1"))
-    evidence = F.lit(0.0)
-    for c, size in enumerate(classes):
-        for found, share in ((F.col(f"in{c}"), F.col("all") / total), (size - F.col(f"in{c}"), 1 - F.col("all") / total)):
-            evidence += F.when(found > 0, 2 * found * F.log(found / (size * share))).otherwise(0.0)
-    best = seen.withColumn("evidence", evidence).where(F.col("evidence") >= LEAST_EVIDENCE)
-    return sorted(r.term for r in best.orderBy(F.desc("evidence"), "term").limit(MOST_TERMS).collect())
-
-
-def fit(terms: list[int], rows: list[tuple[list[int], int]], epochs: int = 60, rate: float = 0.05, decay: float = 1e-4, seed: int = 7) -> FactorizationMachine:
-    """Fits the machine to (places in ``terms``, label) rows by Adam on the
+    """Chance of label 1 from the set of terms in a text. ``rows`` holds each
+    bucket's weight and vector."""
+
+    def __init__(self, bias: float, rows: np.ndarray):
+        self.bias, self.rows = bias, rows
+
+    def score(self, present: np.ndarray) -> float:
+        rows = self.rows[present]
+        linear, *summed = rows.sum(0, dtype=float)
+        pairs = 0.5 * (np.square(summed).sum() - np.square(rows[:, 1:], dtype=float).sum())
+        return float(_sigmoid(self.bias + linear + pairs))
+
+
+def strengths(present: np.ndarray, marks: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """How strongly each bucket's weight and vector enter, from near 0 to 1, by the
+    G statistic of its documents' labels. ``present`` and ``marks`` hold bucket and label of each
+    term in each document, ``classes`` the number of documents of each label."""
+    found = np.stack([np.bincount(present[marks == c], minlength=1 << BUCKET_BITS) for c in (0, 1)]).astype(float)
+    share, evidence = found.sum(0) / max(1, classes.sum()), np.zeros(1 << BUCKET_BITS)
+    for seen, size in zip(found, classes):
+        for part, expected in ((seen, size * share), (size - seen, size * (1 - share))):
+            evidence += 2 * part * np.log(np.where(part > 0, part, 1) / np.where(part > 0, expected, 1))
+    strength = (evidence / (evidence + EVIDENCE)) ** 2 + 1e-3
+    return np.stack([strength, *[np.maximum(strength, LEAST_VECTOR)] * FACTORS], 1).astype(np.float32)
+
+
+def fit(documents: list[np.ndarray], marks: np.ndarray, epochs: int = 12, rate: float = 0.1, decay: float = 1e-4, seed: int = 7) -> FactorizationMachine:
+    """Fits the machine to the documents' terms and labels by AdaGrad on the
     weighted log loss."""
-    x = np.zeros((len(rows), len(terms)), np.float32)
-    for i, (present, _) in enumerate(rows):
-        x[i, present] = 1
-    y = np.array([label for _, label in rows], np.float32)
-    share = np.clip(y.mean() if len(y) else 0.5, 0.01, 0.99)
-    importance = np.where(y == 1, 0.5 / share, 0.5 / (1 - share))
+    kept = [k for k, d in enumerate(documents) if len(d)]
+    documents, marks = [documents[k] for k in kept], marks[kept].astype(np.float32)
     random = np.random.default_rng(seed)
-    model = [np.zeros(1), np.zeros(len(terms)), random.normal(0, 0.01, (len(terms), FACTORS))]
-    first, second = ([np.zeros_like(p) for p in model] for _ in range(2))
-    step = 0
+    model = np.hstack([np.zeros((1 << BUCKET_BITS, 1)), random.normal(0, 0.01, (1 << BUCKET_BITS, FACTORS))]).astype(np.float32)
+    if not documents:
+        return FactorizationMachine(0.0, np.zeros_like(model))
+    sizes = np.array([len(d) for d in documents])
+    strength = strengths(np.concatenate(documents), np.repeat(marks, sizes), np.array([(marks == c).sum() for c in (0, 1)]))
+    share = np.clip(marks.mean(), 0.01, 0.99)
+    importance = np.where(marks == 1, 0.5 / share, 0.5 / (1 - share)).astype(np.float32)
+    bias, bias_sum, squares = 0.0, 1e-8, np.full_like(model, 1e-8)
     for _ in range(epochs):
-        for part in np.array_split(random.permutation(len(y)), max(1, len(y) // 256)) if len(y) else []:
-            a, (bias, w, v) = x[part], model
-            summed = a @ v
-            out = bias[0] + a @ w + 0.5 * (summed ** 2 - a @ v ** 2).sum(1)
-            error = (_sigmoid(out) - y[part]) * importance[part] / len(part)
-            grads = [np.array([error.sum()]), a.T @ error + decay * w,
-                     a.T @ (error[:, None] * summed) - v * (a.T @ error)[:, None] + decay * v]
-            step += 1
-            for p, g, m, s in zip(model, grads, first, second):
-                m += 0.1 * (g - m)
-                s += 0.001 * (g * g - s)
-                p -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.999 ** step)) + 1e-8)
-    return FactorizationMachine(terms, float(model[0][0]), model[1], model[2])
+        for part in np.array_split(random.permutation(len(marks)), max(1, len(marks) // 256)):
+            present, n = np.concatenate([documents[k] for k in part]), sizes[part]
+            entered = model[present] * strength[present]
+            starts = np.cumsum(n) - n
+            summed = np.add.reduceat(entered, starts)
+            out = bias + summed[:, 0] + 0.5 * (summed[:, 1:] ** 2 - np.add.reduceat(entered[:, 1:] ** 2, starts)).sum(1)
+            error = (_sigmoid(out) - marks[part]) * importance[part] / len(part)
+            # A weight's slope is 1, a vector's the sum of the document's other vectors.
+            slopes = np.repeat(summed, n, 0) - entered
+            slopes[:, 0] = 1
+            slopes *= np.repeat(error, n)[:, None]
+            buckets, at = np.unique(present, return_inverse=True)
+            slope = np.stack([np.bincount(at, s, len(buckets)) for s in slopes.T], 1).astype(np.float32) * strength[buckets]
+            squares[buckets] += slope ** 2
+            step = rate / np.sqrt(squares[buckets])
+            model[buckets] = (model[buckets] - step * slope) * (1 - np.minimum(1, step * decay))
+            bias_sum += error.sum() ** 2
+            bias -= rate * error.sum() / np.sqrt(bias_sum)
+    return FactorizationMachine(float(bias), model * strength)
 
 
 def _terms():
-    def work(texts, marks):
-        return [sorted({b for w in set(t.lower().split()) for b in word_terms(w)}) for t in texts], marks
-    return work
+    return lambda ids, texts, marks: (ids, [terms(t) for t in texts], marks)
 
 
 def train(docs: DataFrame, known: DataFrame, label: str = "toxic", per_class: int = PER_CLASS) -> FactorizationMachine:
     """A machine fitted to a bounded sample of the labelled documents."""
-    sample = labelled_sample(docs, known, label, per_class).select("text", "label")
-    rows = stored(map_batches(sample, _terms, "terms array<bigint>, label bigint"))
-    terms = informative(rows)
-
-    def known_places():
-        places = {t: i for i, t in enumerate(terms)}
-        return lambda texts, marks: ([[places[t] for t in text if t in places] for text in texts], marks)
-    small = map_batches(rows, known_places, "places array<bigint>, label bigint").collect()
-    return fit(terms, sorted((list(r.places), r.label) for r in small))
+    sample = map_batches(labelled_sample(docs, known, label, per_class), _terms, "doc_id bigint, terms array<int>, label int").toArrow()
+    sample = sample.sort_by([("doc_id", "ascending"), ("label", "ascending")])
+    lists = [chunk for chunk in sample.column("terms").chunks if len(chunk)]
+    found = [part for chunk in lists for part in np.split(chunk.flatten().to_numpy(), np.cumsum(chunk.value_lengths().to_numpy())[:-1])]
+    return fit(found, sample.column("label").to_numpy())
 
 
 def score(docs: DataFrame, model: FactorizationMachine, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows (doc_id, score) with score from 0 to 1, one for each row of ``docs``."""
-    def make():
-        @lru_cache(_MEMO_WORDS)
-        def known(word):
-            return tuple(model.terms[b] for b in word_terms(word) if b in model.terms)
-
-        def work(ids, texts):
-            return ids, [model.score(sorted({t for w in set(x.lower().split()) for t in known(w)})) for x in texts]
-        return work
-    return map_batches(id_and_text(docs, id_col, text_col), make, "doc_id bigint, score double")
+    return map_batches(id_and_text(docs, id_col, text_col), lambda: lambda ids, texts: (ids, [model.score(terms(t)) for t in texts]),
+                       "doc_id bigint, score double")
 
 
 def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
