@@ -22,7 +22,8 @@ _SLICE = 1 << 20
 def _lower_letters() -> np.ndarray:
     """Lower-case code point of each letter of the basic plane, a space for
     anything else."""
-    lower = [ord(c.lower()) if (c := chr(i)).isalpha() and len(c.lower()) == 1 else 32 for i in range(1 << 16)]
+    # The lower case of a few letters has a second, combining code point.
+    lower = [ord(c.lower()[0]) if (c := chr(i)).isalpha() else 32 for i in range(1 << 16)]
     return np.array(lower, np.uint32)
 
 
@@ -78,27 +79,45 @@ def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> tu
     return langs, np.log(counts / counts.sum(0)).astype(np.float32)
 
 
+def log_likelihoods(texts: list[str | None], logs: np.ndarray) -> np.ndarray:
+    """Each text's log-likelihood under each language: the sparse matrix of
+    n-gram counts by text times ``logs``, about a million n-grams at a time."""
+    totals, held, size = np.zeros((len(texts), logs.shape[1])), [], 0
+
+    def add():
+        rows, found = zip(*held)
+        starts = np.cumsum([0, *map(len, found[:-1])])
+        np.add.at(totals, list(rows), np.add.reduceat(logs[np.concatenate(found)], starts, dtype=np.float64))
+
+    for row, text in enumerate(texts):
+        for k in range(0, len(text or ""), _SLICE):
+            if len(found := ngrams(text[k:k + _SLICE])):
+                held.append((row, found))
+                size += len(found)
+            if size >= _SLICE:
+                add()
+                held, size = [], 0
+    if held:
+        add()
+    return totals
+
+
 def predict(docs: DataFrame, model: tuple[list[str], np.ndarray], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows (doc_id, lang_pred, score): the likeliest language and its share of
     the probability. A null text or one without letters gets "und" and 0."""
     langs, logs = model
 
-    def make():
-        def one(text):
-            total = np.zeros(len(langs))
-            for k in range(0, len(text or ""), _SLICE):
-                total += logs[ngrams(text[k:k + _SLICE])].sum(0, dtype=np.float64)
-            if not total.any():
-                return UNKNOWN, 0.0
-            best = int(total.argmax())
-            return langs[best], float(1 / np.exp(total - total[best]).sum())
-
-        def work(ids, texts):
-            found = [one(t) for t in texts]
-            return ids, [lang for lang, _ in found], [score for _, score in found]
-        return work
+    def likeliest(total):
+        if not total.any():
+            return UNKNOWN, 0.0
+        best = int(total.argmax())
+        return langs[best], float(1 / np.exp(total - total[best]).sum())
+
+    def work(ids, texts):
+        found = [likeliest(total) for total in log_likelihoods(texts, logs)]
+        return ids, [lang for lang, _ in found], [score for _, score in found]
     return map_batches(docs.select(docs[id_col].cast("bigint").alias("doc_id"), docs[text_col].cast("string").alias("text")),
-                       make, "doc_id bigint, lang_pred string, score double")
+                       lambda: work, "doc_id bigint, lang_pred string, score double")
 
 
 def language_id_job(spark: SparkSession, root: str) -> DataFrame:

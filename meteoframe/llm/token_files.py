@@ -19,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meteoframe.llm.encoding import tokenizer_path, word_encoder
 from meteoframe.llm.texts import documents, id_and_text
@@ -32,9 +31,20 @@ END_ID = 1
 _PLACES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 
 
+#: What Arrow calls the file systems that Spark knows by another name.
+_SCHEMES = (("^(?:file:)?/+", "file:///"), ("^dbfs:/+", "file:///dbfs/"), ("^s3[an]:", "s3:"))
+
+
+def address(path: str) -> str:
+    """A Hadoop-style address as Arrow reads it."""
+    for pattern, scheme in _SCHEMES:
+        path = re.sub(pattern, scheme, path)
+    return path
+
+
 def _open(path: str) -> tuple[fs.FileSystem, str]:
     """File system and plain path of a Hadoop-style address."""
-    return fs.FileSystem.from_uri(re.sub("^(?:file:)?/+", "file:///", path))
+    return fs.FileSystem.from_uri(address(path))
 
 
 def _sequences(ids: np.ndarray, filled: int, length: int) -> pa.RecordBatch:
@@ -90,11 +100,10 @@ class TokenFile:
             self._at, self._batch = k, ids.reshape(-1, self._length)
         return self._batch
 
-    def sequence(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and the mask of sequence ``n``."""
+    def sequence(self, n: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """The ids and the mask of sequence ``n``, both views of the file."""
         k, row = divmod(n, BATCH_SEQUENCES)
-        mask = self._file.get_batch(k).column("mask")[row].values.to_numpy(zero_copy_only=False)
-        return self.batch(k)[row], mask
+        return self.batch(k)[row], self._file.get_batch(k).column("mask")[row].values
 
     def tokens(self, start: int, count: int) -> np.ndarray:
         """``count`` ids from place ``start`` of the file's stream."""
@@ -156,7 +165,7 @@ def _make_folder(out: str) -> None:
 
 def read_documents(files: DataFrame) -> DataFrame:
     """Rows (doc_id, start, n_tokens, ids_crc32) of the documents in ``files``,
-    read from their ids on disk."""
+    read from their ids on disk, one task for each file."""
     def read(batches):
         for batch in batches:
             for path, base in zip(*(c.to_pylist() for c in batch.columns)):
@@ -166,7 +175,8 @@ def read_documents(files: DataFrame) -> DataFrame:
                     sums = [crc32(file.tokens(s, n).astype("<u4").tobytes()) for s, n in places]
                     yield pa.RecordBatch.from_pydict({"doc_id": docs.column("doc_id"), "start": pa.array([base + s for s, _ in places], pa.int64()),
                                                       "n_tokens": docs.column("n_tokens"), "ids_crc32": pa.array(sums, pa.int64())})
-    each = files.select("path", "start").repartition(F.col("path"))
+    # From one partition, rows are dealt out evenly, and Spark leaves a given number of partitions alone.
+    each = files.select("path", "start").coalesce(1).repartition(max(1, files.count()))
     return each.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
