@@ -175,8 +175,8 @@ def read_documents(files: DataFrame) -> DataFrame:
                     sums = [crc32(file.tokens(s, n).astype("<u4").tobytes()) for s, n in places]
                     yield pa.RecordBatch.from_pydict({"doc_id": docs.column("doc_id"), "start": pa.array([base + s for s, _ in places], pa.int64()),
                                                       "n_tokens": docs.column("n_tokens"), "ids_crc32": pa.array(sums, pa.int64())})
-    # From one partition, rows are dealt out evenly, and Spark leaves a given number of partitions alone.
-    each = files.select("path", "start").coalesce(1).repartition(max(1, files.count()))
+    # Spark merges small partitions unless their number is given.
+    each = files.select("path", "start").repartitionByRange(max(1, files.count()), "path")
     return each.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
