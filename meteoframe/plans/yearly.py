@@ -298,8 +298,9 @@ __all__ = [
 ]
 
 
-def publish_yearly_reports(report: DataFrame, out: str) -> None:
-    """Write the temperature and rainfall reports as per-station CSV files.
+def publish_yearly_reports(report: DataFrame, out: str) -> DataFrame:
+    """Write the temperature and rainfall reports as per-station CSV files;
+    returns the stored report.
 
     The combined report is first materialized by a reliable checkpoint in
     the cluster's checkpoint folder, which cuts the lineage: both CSV writes
@@ -310,6 +311,7 @@ def publish_yearly_reports(report: DataFrame, out: str) -> None:
     combined = report.checkpoint(eager=True)
     write_station_csv(combined, f"{out}/temperature_summary", TEMPERATURE_REPORT_COLUMNS)
     write_station_csv(combined, f"{out}/rainfall_summary", RAINFALL_REPORT_COLUMNS)
+    return combined
 
 
 def read_yearly_reports(spark: SparkSession, out: str) -> DataFrame:

@@ -24,8 +24,9 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test), a fresh folder is
-    created and registered so that ``DataFrame.checkpoint`` works.
+    When a local session names none, a fresh folder is created and registered so
+    that ``DataFrame.checkpoint`` works. On a cluster that would be a folder of
+    one machine, so there the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -33,6 +34,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
         configured = tempfile.mkdtemp(prefix="meteoframe-ckpt-")
     sc.setCheckpointDir(configured)
     return configured.rstrip("/")
