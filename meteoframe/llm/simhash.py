@@ -13,6 +13,10 @@ most one bit in the first, so each tree is searched with a radius of 0 or 1.
 A tree covers all values of a segment, hence does not depend on the data, and
 its leaves are the shards of the search. A fingerprint is sent to its own leaf
 and to the leaves that its ball reaches over a boundary.
+
+The leaves do not grow in number with the corpus, but each of them fills up. A
+full leaf is searched with further trees, grown over the bits that it has not
+been chosen by, so that a fingerprint is always compared with few others.
 """
 
 from __future__ import annotations
@@ -34,6 +38,9 @@ SEED = 42
 SEGMENTS = 4
 _SEGMENT_BITS = 16
 _LEAF_VALUES = 8
+_FULL_SHARD = 1 << 15
+_SMALL_GROUP = 1 << 8
+_LEAST_BITS = 6
 _SLICE = 1 << 16
 
 
@@ -73,15 +80,15 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE, id_col: str = "doc_id"
 
 
 @cache
-def segment_leaves(radius: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A vantage-point tree over all segment values, searched from each of them.
+def segment_leaves(radius: int, bits: int = _SEGMENT_BITS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A vantage-point tree over all values of ``bits`` bits, searched from each of them.
 
     Returns each value's own leaf, and the leaves that its ball of ``radius``
     reaches besides: a flat array, and for each value where its part begins.
     Of two values within the radius, only the one in the lower leaf is sent to
     the other, so that a pair meets once.
     """
-    size = 1 << _SEGMENT_BITS
+    size = 1 << bits
     home, reached, leaves = np.zeros(size, np.int32), [], 0
     nodes = [(np.arange(size), np.arange(size))]
     while nodes:
@@ -113,30 +120,68 @@ def _radii(max_bits: int) -> list[int]:
     return [max(0, spare // SEGMENTS + (k < spare % SEGMENTS)) for k in range(SEGMENTS)]
 
 
+def _trees(max_bits: int, bits: int = _SEGMENT_BITS) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The tree of each segment of ``bits`` bits."""
+    return [segment_leaves(radius, bits) for radius in _radii(max_bits)]
+
+
+def _dealt(values: np.ndarray, trees: list[tuple[np.ndarray, np.ndarray, np.ndarray]], bits: int):
+    """For each of the lowest segments of ``bits`` bits and its tree: the leaves
+    that the unsigned ``values`` are sent to, and the positions of those values."""
+    every = np.arange(len(values))
+    for k, (home, leaf, begin) in enumerate(trees):
+        part = (values >> np.uint64(k * bits) & np.uint64((1 << bits) - 1)).astype(np.int64)
+        first, many = begin[part], begin[part + 1] - begin[part]
+        at = np.arange(many.sum()) + np.repeat(first - np.cumsum(many) + many, many)
+        yield np.concatenate([home[part], leaf[at]]), np.concatenate([every, np.repeat(every, many)])
+
+
+def _without_segment(values: np.ndarray, k: int, bits: int) -> np.ndarray:
+    """``values`` without the bits of their segment ``k``."""
+    low = values & np.uint64((1 << k * bits) - 1)
+    return values >> np.uint64(k * bits) >> np.uint64(bits) << np.uint64(k * bits) | low
+
+
 def _shards(max_bits: int):
     """Sends each fingerprint to its shards: (shard, fp)."""
-    trees = {radius: segment_leaves(radius) for radius in _radii(max_bits)}
+    trees = _trees(max_bits)
 
     def make():
         def work(fps):
-            fps, out = np.array(fps, "<i8"), []
-            for k, radius in enumerate(_radii(max_bits)):
-                values = fps.view("<u8") >> np.uint64(k * _SEGMENT_BITS) & np.uint64((1 << _SEGMENT_BITS) - 1)
-                values = values.astype(np.int64)
-                home, leaf, begin = trees[radius]
-                first, many = begin[values], begin[values + 1] - begin[values]
-                at = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + np.repeat(first, many)
-                base = k << _SEGMENT_BITS
-                out += [(home[values] + base, fps), (leaf[at] + base, np.repeat(fps, many))]
-            return [np.concatenate(x) for x in zip(*out)]
+            fps = np.array(fps, "<i8")
+            dealt = [(leaf + (k << _SEGMENT_BITS), fps[at])
+                     for k, (leaf, at) in enumerate(_dealt(fps.view("<u8"), trees, _SEGMENT_BITS))]
+            return [np.concatenate(x) for x in zip(*dealt)]
         return work
     return make
 
 
-def shard_links(fps: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
-    """Links that join a shard's fingerprints into the groups that all pairs
-    within ``max_bits`` would form: one link for each fingerprint but a group's
-    first. Those already reached are not compared with each other again."""
+def shard_links(fps: np.ndarray, max_bits: int, segment: int = 0) -> list[tuple[int, int]]:
+    """Links that join the fingerprints of a shard of ``segment`` into the
+    groups that all pairs within ``max_bits`` would form."""
+    return _searched(fps, _without_segment(fps.view("<u8"), segment, _SEGMENT_BITS), max_bits, _SEGMENT_BITS)
+
+
+def _searched(fps: np.ndarray, others: np.ndarray, max_bits: int, bits: int) -> list[tuple[int, int]]:
+    """The links among ``fps``, which were chosen by a segment of ``bits`` bits;
+    ``others`` are the bits that remain to tell them apart."""
+    bits = bits * (SEGMENTS - 1) // SEGMENTS
+    if len(fps) <= _FULL_SHARD or bits < _LEAST_BITS:
+        return _compared(fps, max_bits)
+    links = []
+    for k, (leaf, at) in enumerate(_dealt(others, _trees(max_bits, bits), bits)):
+        order = np.argsort(leaf, kind="stable")
+        for group in np.split(at[order], np.flatnonzero(np.diff(leaf[order])) + 1):
+            links += _searched(fps[group], _without_segment(others[group], k, bits), max_bits, bits)
+    return links
+
+
+def _compared(fps: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
+    """One link for each fingerprint but a group's first. Those already reached
+    are not compared with each other again."""
+    if len(fps) <= _SMALL_GROUP:
+        # Most are close to themselves only and need no search.
+        fps = fps[np.count_nonzero(np.bitwise_count((fps[:, None] ^ fps).view("<u8")) <= max_bits, axis=1) > 1]
     links, rest = [], fps
     while len(rest) > 1:
         root, rest = rest[0], rest[1:]
@@ -168,7 +213,7 @@ def _link_shards(max_bits: int):
             cuts = np.flatnonzero(np.diff(shard[:done])) + 1
             bounds = np.concatenate([[0], cuts, [done]])
             several = np.flatnonzero(np.diff(bounds) > 1)
-            links = [x for i in several for x in shard_links(fp[bounds[i]:bounds[i + 1]], max_bits)]
+            links = [x for i in several for x in shard_links(fp[bounds[i]:bounds[i + 1]], max_bits, int(shard[bounds[i]]) >> _SEGMENT_BITS)]
             held = shard[done:], fp[done:]
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
     return run
@@ -200,7 +245,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
     """
     marked = stored(fingerprints(docs, shingle, id_col, text_col))
     linked = _linked(marked.groupBy("fp").agg(F.min("doc_id").alias("first")), max_bits)
-    smallest = linked.groupBy("root").agg(F.min("first").alias("component_id"))
+    # Stored, so that Spark can split the join where a group is very large.
+    smallest = stored(linked.groupBy("root").agg(F.min("first").alias("component_id")))
     return marked.join(linked.join(smallest, "root").select("fp", "component_id"), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
@@ -212,7 +258,10 @@ def one_of_each(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BIT
     marked = stored(map_batches(keyed_texts(docs, id_col, text_col), _fingerprinted(shingle), "doc_id bigint, key bigint, fp bigint"))
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
     linked = _linked(marked.groupBy("fp").agg(F.min(order).alias("first")), max_bits)
-    kept = linked.groupBy("root").agg(F.min("first").alias("first")).select(F.struct("first.doc_id", "first.key").alias("at"))
+    # The key is never null here, as in the rows: with equal types, the rows that
+    # the join has dealt by ``at`` are not dealt again to drop repeated ones.
+    key = F.coalesce("first.key", F.lit(0).cast("bigint")).alias("key")
+    kept = linked.groupBy("root").agg(F.min("first").alias("first")).select(F.struct("first.doc_id", key).alias("at"))
     return keyed_rows(docs, id_col, text_col).join(kept, "at", "left_semi").dropDuplicates(["at"]).select("row.*")
 
 
