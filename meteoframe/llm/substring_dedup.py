@@ -125,11 +125,13 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
     entries = parsed.where(f"doc_id is not null and n_words >= {window}").withColumn("last", F.transform(after, lambda n: n - 1)) \
         .select("doc_id", "key", F.inline(F.arrays_zip("anchor", "block", "first", "last")))
 
-    several = entries.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Aggregates are stored before they are joined: Spark splits the join of a very
+    # common passage only if both sides come straight from a shuffle.
+    several = stored(entries.groupBy("anchor").count().where("count > 1").select("anchor"))
     entries = stored(entries.join(several, "anchor"))
     index = entries.groupBy("anchor", "block").agg(F.min("doc_id").alias("owner"))
     differing = index.groupBy("anchor").agg((F.min("owner") < F.max("owner")).alias("differs")).where("differs")
-    judged = entries.join(index.join(differing, "anchor", "left"), ["anchor", "block"]) \
+    judged = entries.join(stored(index.join(differing, "anchor", "left")), ["anchor", "block"]) \
         .withColumn("copied", F.col("owner") < F.col("doc_id")).where("copied or differs")
     # Each list holds a part of one document's own blocks.
     listed = judged.groupBy("doc_id", "key").agg(
@@ -139,7 +141,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
         "doc_id", "key", "text", "runs", F.col("check.anchor").alias("anchor"), F.col("check.first").alias("first"), F.col("check.last").alias("last")))
 
     windows = map_batches(touched, _boundary_windows(window), "anchor bigint, hash bigint, doc_id bigint, key bigint, first bigint")
-    owners = windows.groupBy("anchor", "hash").agg(F.min("doc_id").alias("owner"))
+    owners = stored(windows.groupBy("anchor", "hash").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+                    .where("owner < last").drop("last"))
     found = windows.join(owners, ["anchor", "hash"]).where("owner < doc_id") \
         .groupBy("doc_id", "key").agg(F.collect_list("first").alias("found"))
     cleaned = map_batches(touched.join(found, ["doc_id", "key"], "left").select("doc_id", "text", "runs", "found"), _cleaned(window),
