@@ -10,7 +10,6 @@ their places in the first.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 from zlib import crc32
@@ -23,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from meteoframe.llm.encoding import tokenizer_path, word_encoder
 from meteoframe.llm.texts import documents, id_and_text
 from meteoframe.session import fresh_output
+from meteoframe.storage import address as address
+from meteoframe.storage import file_system
 
 LENGTH = 2048
 BATCH_SEQUENCES = 64
@@ -31,22 +32,6 @@ END_ID = 1
 _PLACES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 
 
-#: What Arrow calls the file systems that Spark knows by another name.
-_SCHEMES = (("^(?:file:)?/+", "file:///"), ("^dbfs:/+", "file:///dbfs/"), ("^s3[an]:", "s3:"))
-
-
-def address(path: str) -> str:
-    """A Hadoop-style address as Arrow reads it."""
-    for pattern, scheme in _SCHEMES:
-        path = re.sub(pattern, scheme, path)
-    return path
-
-
-def _open(path: str) -> tuple[fs.FileSystem, str]:
-    """File system and plain path of a Hadoop-style address."""
-    return fs.FileSystem.from_uri(address(path))
-
-
 def _sequences(ids: np.ndarray, filled: int, length: int) -> pa.RecordBatch:
     lists = [pa.FixedSizeListArray.from_arrays(pa.array(x), length) for x in (ids, np.arange(len(ids)) < filled)]
     return pa.RecordBatch.from_arrays(lists, ["ids", "mask"])
@@ -56,7 +41,7 @@ def write_file(path: str, rows: Iterator[tuple[int | None, np.ndarray]], dtype:
     """Writes documents' ids to ``path`` and their places to ``path``.docs;
     returns the numbers of documents and ids. Memory holds one batch."""
     step = length * BATCH_SEQUENCES
-    system, plain = _open(path)
+    system, plain = file_system(path)
     schema = _sequences(np.zeros(length, dtype), 0, length).schema
     places, held, size, total, documents_seen = ([], [], []), [], 0, 0, 0
     with system.open_output_stream(plain) as a, pa.ipc.new_file(a, schema) as out, \
@@ -85,7 +70,7 @@ class TokenFile:
     """Random access to the ids and masks of one file."""
 
     def __init__(self, path: str):
-        system, plain = _open(path)
+        system, plain = file_system(path)
         local = isinstance(system, fs.LocalFileSystem)
         source = pa.memory_map(plain) if local else system.open_input_file(plain)
         self._file = pa.ipc.open_file(source)
@@ -159,7 +144,7 @@ def write_tokens(docs: DataFrame, out: str, tokenizer: str | None = None, length
 
 
 def _make_folder(out: str) -> None:
-    system, plain = _open(out)
+    system, plain = file_system(out)
     system.create_dir(plain, recursive=True)
 
 
