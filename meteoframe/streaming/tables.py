@@ -27,9 +27,13 @@ def last_version(spark: SparkSession, path: str) -> int | None:
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Add ``rows``, which carry their ``day``, as the micro-batch ``batch_id``."""
+    """Add ``rows``, which carry their ``day``, as the micro-batch ``batch_id``.
+
+    Rows are brought together by day first; else every task would write a file
+    for every day.
+    """
     (
-        rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        rows.withColumn("batch", F.lit(batch_id).cast("bigint")).hint("rebalance", F.col("day"))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("day", "batch").parquet(path)
     )
