@@ -52,7 +52,7 @@ def refresh_devices(spark: SparkSession, stations: DataFrame, stored: str, out:
     archive = ingest.load_stored(spark, f"{stored}/archive", ARCHIVE_COLUMNS, ids)
     observations = ingest.load_stored(spark, f"{stored}/observations", OBSERVATIONS_COLUMNS, ids)
     this_month = ingest.load_stored(spark, f"{stored}/readings", READINGS_COLUMNS, ids,
-                                    parse_as_of(as_of).strftime("%Y-%m"))
+                                    [parse_as_of(as_of).strftime("%Y-%m")])
     report = publish_yearly_reports(yearly_report(archive, observations, as_of, zone), out)
     write_station_snapshot(hourly_snapshot(this_month, as_of), f"{out}/hourly", HOURLY_COLUMNS[1:])
     # A chosen station without data has no report; one left from an earlier

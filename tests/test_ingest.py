@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from datetime import datetime
 
 from meteoframe.plans import ingest
 
@@ -17,3 +18,29 @@ def test_quarantine_is_stored_beside_the_typed_archive(spark):
     assert sorted((r.ts_text, r.reason) for r in rejected.collect()) == [
         ("2020-01-01 00:15:00", "bad_rainfall"), ("yesterday", "bad_timestamp")]
     assert spark.read.parquet(f"{root}/out/archive").where("station_id = 1").count() == 1
+
+
+def test_stored_rows_are_computed_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(100).selectExpr("id % 3 AS station_id", "timestamp_seconds(id * 100000) AS ts")
+    ingest.store(rows.mapInArrow(count, rows.schema), str(tmp_path / "table"))
+    assert computed.value == 100
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 100
+
+
+def test_rollover_reads_the_months_of_its_year(spark, tmp_path, monkeypatch):
+    fetch = [(1, 7, datetime(2024, 7, 1), "1.json", '{"2024-06-30T22:00:00Z": {"temperature": 1}}')]
+    for name in ("observation_payloads", "reading_payloads"):
+        spark.createDataFrame(fetch, "payload_id long, station_id long, fetched_at timestamp, file_path string, body string").write.parquet(f"{tmp_path}/{name}.parquet")
+    old = [(7, datetime(y, m, 1), 1.0, 0.0, 50.0, "f") for y, m in ((2019, 6), (2023, 11), (2023, 12), (2024, 6), (2025, 1), (2025, 2))]
+    ingest.store(spark.createDataFrame(old, "station_id long, ts timestamp, temperature double, rainfall double, humidity double, archive_file string"), f"{tmp_path}/archive")
+    read, roll = [], ingest.archive_rollover
+    monkeypatch.setattr(ingest, "archive_rollover", lambda o, r, archive, *a: (read.extend(archive.collect()), roll(o, r, archive, *a))[1])
+    assert ingest.roll_over(spark, str(tmp_path), f"{tmp_path}/archive", 2024).count() == 1
+    assert sorted((r.ts.year, r.ts.month) for r in read) == [(2023, 12), (2024, 6), (2025, 1)]
