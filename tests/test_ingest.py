@@ -5,6 +5,9 @@ from __future__ import annotations
 import tempfile
 from datetime import datetime
 
+import pytest
+from pyspark.sql import functions as F
+
 from meteoframe.plans import ingest
 
 
@@ -30,3 +33,23 @@ def test_rollover_reads_the_months_of_its_year(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(ingest, "archive_rollover", lambda o, r, archive, *a: (read.extend(archive.collect()), roll(o, r, archive, *a))[1])
     assert ingest.roll_over(spark, str(tmp_path), f"{tmp_path}/archive", 2024).count() == 1
     assert sorted((r.ts.year, r.ts.month) for r in read) == [(2023, 12), (2024, 6), (2025, 1)]
+
+
+def test_new_table_has_one_plain_file_a_partition(spark, tmp_path):
+    """Hadoop's file system would start processes for each file and its checksum file."""
+    rows = spark.range(0, 60_000, 1, 5).selectExpr("if(id % 6 = 5, null, id % 6) AS station_id", "timestamp_seconds(1577836800 + id * 60) AS ts", "id")
+    ingest.store(rows, f"{tmp_path}/a b/table")
+    files = [p for p in (tmp_path / "a b").rglob("*") if p.is_file() and p.name != "_SUCCESS"]
+    assert all(p.name.startswith("part-") for p in files)
+    assert len({p.parent for p in files}) == 12 and len(files) < 24
+    stored = ingest.load_stored(spark, f"{tmp_path}/a b/table", ["station_id", "ts", "id"])
+    assert stored.exceptAll(rows).count() == rows.exceptAll(stored).count() == 0
+    ingest.store(rows.where("station_id = 1").limit(10), f"{tmp_path}/a b/table")
+    assert {r.station_id: r["count"] for r in spark.read.parquet(f"{tmp_path}/a b/table").where("month = '2020-01'").groupBy("station_id").count().collect()}[1] == 10
+
+
+def test_failed_write_leaves_no_table(spark, tmp_path):
+    rows = spark.range(100).select(F.lit(1).alias("station_id"), F.when(F.col("id") < 90, F.timestamp_seconds("id")).otherwise(F.raise_error(F.lit("broken")).cast("timestamp")).alias("ts"))
+    with pytest.raises(Exception, match="broken"):
+        ingest.store(rows, f"{tmp_path}/table")
+    assert list(tmp_path.iterdir()) == []
