@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meteoframe.plans import ingest
+from meteoframe.sinks.writers import write_station_csv
 
 
 def test_quarantine_is_stored_beside_the_typed_archive(spark):
@@ -53,3 +54,10 @@ def test_failed_write_leaves_no_table(spark, tmp_path):
     with pytest.raises(Exception, match="broken"):
         ingest.store(rows, f"{tmp_path}/table")
     assert list(tmp_path.iterdir()) == []
+
+
+def test_reports_are_written_by_many_tasks(spark, tmp_path):
+    report = spark.range(40).selectExpr("id AS station_id", "DATE'2024-01-01' AS Date")
+    write_station_csv(report, str(tmp_path / "report"), ["Date"])
+    files = [p.name for p in (tmp_path / "report").rglob("part-*.csv")]
+    assert len(files) == 40 and len({name[:10] for name in files}) > 4
