@@ -8,6 +8,8 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from meteoframe.functions.measures import parse_measure
+from meteoframe.functions.timeparse import parse_instant_strict
 from meteoframe.plans import ingest
 from meteoframe.sinks.writers import write_station_csv
 
@@ -61,3 +63,10 @@ def test_reports_are_written_by_many_tasks(spark, tmp_path):
     write_station_csv(report, str(tmp_path / "report"), ["Date"])
     files = [p.name for p in (tmp_path / "report").rglob("part-*.csv")]
     assert len(files) == 40 and len({name[:10] for name in files}) > 4
+
+
+def test_texts_are_parsed_once(spark):
+    texts = spark.createDataFrame([("2024-05-01T10:00:00",)], "t string")
+    plan = lambda column: texts.select(column.alias("parsed"))._jdf.queryExecution().analyzed().toString()
+    assert plan(parse_instant_strict("t")).count("RLIKE") == 1
+    assert plan(parse_measure("t")).count("regexp_extract") == 1
